@@ -119,7 +119,10 @@ def attribute_fallback(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def field_count(df: DataFrame) -> F.Column:
-    """Fields a record carries: a short record loses a trailing run of fields."""
+    """Fields a record carries: the reader's count when present, else the non-null values
+    (a short record loses a trailing run of fields)."""
+    if "field_count" in df.columns:
+        return F.col("field_count")
     return F.size(F.array_compact(F.array(*[F.col(c) for c in VALUE_FIELDS])))
 
 

@@ -18,10 +18,12 @@ from complaintlake.sources.tables import Tables
 
 
 class Pipeline:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, loads: DataFrame | None = None):
+        """``loads`` restricts the loads that run (default: the whole load table)."""
         self.spark = use_utc(spark)
         self.root = root
         self.tables = Tables(spark, root)
+        self.loads = self.tables.loads if loads is None else loads
 
     @cached_property
     def contracts(self) -> list[FieldContract]:
@@ -36,7 +38,7 @@ class Pipeline:
 
     @cached_property
     def contract_load_rows(self) -> DataFrame:
-        return bronze.contract_load_rows(self.tables.records, self.tables.files, self.tables.loads, self.contracts)
+        return bronze.contract_load_rows(self.tables.records, self.tables.files, self.loads, self.contracts)
 
     @cached_property
     def contract_bronze(self) -> DataFrame:
@@ -48,11 +50,11 @@ class Pipeline:
 
     @cached_property
     def bulk_load_rows(self) -> DataFrame:
-        return bronze.bulk_load_rows(self.tables.records, self.tables.loads)
+        return bronze.bulk_load_rows(self.tables.records, self.loads)
 
     @cached_property
     def bulk_bronze(self) -> DataFrame:
-        return bronze.bulk_bronze(self.bulk_load_rows, self.tables.loads)
+        return bronze.bulk_bronze(self.bulk_load_rows, self.loads)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -61,16 +63,16 @@ class Pipeline:
     @cached_property
     def silver_detail(self) -> DataFrame:
         return silver.contract_detail(self.contract_load_rows).unionByName(
-            silver.bulk_detail(self.bulk_bronze, self.tables.loads)
+            silver.bulk_detail(self.bulk_bronze, self.loads)
         )
 
     @cached_property
     def silver_textual(self) -> DataFrame:
-        return silver.replay(self.silver_detail, silver.TEXTUAL, self.tables.loads)
+        return silver.replay(self.silver_detail, silver.TEXTUAL, self.loads)
 
     @cached_property
     def silver_nontextual(self) -> DataFrame:
-        return silver.replay(self.silver_detail, silver.NONTEXTUAL, self.tables.loads)
+        return silver.replay(self.silver_detail, silver.NONTEXTUAL, self.loads)
 
     @cached_property
     def unified(self) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.operators import gold, loads, quality, records
+from complaintlake.operators import audit, clusters, gold, index_store, loads, quality, records, silver, sketches
+from complaintlake.operators import bronze as bronze_ops
+from complaintlake.operators import snapshots, vectors
+from complaintlake.session import shared_dir
+from complaintlake.streaming import daily_counts as daily_stream
+from complaintlake.streaming import silver_upsert as silver_stream
 from complaintlake.operators.contracts import header_mapping as _header_mapping
 from complaintlake.plans.pipeline import Pipeline
 from complaintlake.session import use_utc
@@ -179,3 +186,215 @@ def latest_record_per_complaint(spark: SparkSession, root: str) -> DataFrame:
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     """Complaints per day and product across both silver tables."""
     return gold_daily_product_counts(spark, root)
+
+
+# --- loads, audit and constraints ---------------------------------------------------------
+
+def latest_load_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows of the latest successful load, the only rows the silver step reads."""
+    t = Tables(spark, root)
+    latest = loads.latest_successful_load(t.loads).select("load_id")
+    p = Pipeline(spark, root, loads=t.loads.join(latest, "load_id", "left_semi"))
+    return p.bronze.select("load_id", "row_num", "feedback_id", "created_at", "user_id", "channel", "rating", "text")
+
+
+def load_audit_current(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return audit.load_audit_current(p.loads, p.tables.records, p.bronze, p.silver_detail)
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    return audit.constraint_report(p.loads, p.silver_detail)
+
+
+def rejects_reprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined records of strict loads, re-validated under the relaxed contract."""
+    p = Pipeline(spark, root)
+    strict_loads = p.loads.where(F.col("contract") == "strict")
+    rejected = bronze_ops.ingest_rejects(Pipeline(spark, root, loads=strict_loads).contract_load_rows)
+    relaxed_loads = strict_loads.withColumn("contract", F.lit("relaxed"))
+    relaxed = (
+        Pipeline(spark, root, loads=relaxed_loads).contract_load_rows
+        .select("load_id", "record_no", F.col("errors").alias("relaxed_errors"))
+        .dropDuplicates(["load_id", "record_no"])
+    )
+    return rejected.join(relaxed, ["load_id", "record_no"]).select(
+        "load_id", "record_no", "reason", "relaxed_errors", (F.size("relaxed_errors") == 0).alias("recoverable")
+    )
+
+
+def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    chunks = vectors.narrative_chunks(p.rag_source)
+    return gold.layer_row_counts(
+        {
+            "bronze": p.bronze,
+            "rejects": p.rejects,
+            "silver_textual": p.silver_textual,
+            "silver_nontextual": p.silver_nontextual,
+            "retrieval_source": p.rag_source,
+            "chunks": chunks,
+        }
+    )
+
+
+# --- snapshots and as-of ------------------------------------------------------------------
+
+def silver_snapshot_as_of(spark: SparkSession, root: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """The textual table as it stood at ``as_of`` (UTC): only loads finished by then apply."""
+    t = Tables(spark, root)
+    cutoff = F.lit(as_of + "Z").cast("timestamp")
+    applied = t.loads.where((F.col("status") == loads.SUCCESS) & (F.col("finished_at") <= cutoff))
+    return Pipeline(spark, root, loads=applied).silver_textual
+
+
+def _store_root(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _stage_bronze(p: Pipeline, root: str, ordered_loads: list) -> None:
+    detail = p.silver_detail
+    for r in ordered_loads:
+        snapshots.write_bronze_partition(detail, root, r["load_id"])
+
+
+def silver_split_latest_load(spark: SparkSession, root: str) -> DataFrame:
+    """One silver step for the latest successful load onto empty tables, written as a snapshot."""
+    t = Tables(spark, root)
+    latest = loads.latest_successful_load(t.loads).select("load_id")
+    chosen = t.loads.join(latest, "load_id", "left_semi")
+    p = Pipeline(spark, root, loads=chosen)
+    store = snapshots.SilverStore(spark, _store_root(spark, "silver-latest"))
+    _stage_bronze(p, store.root, chosen.select("load_id").collect())
+    store.run(chosen)
+    return store.table(silver.TEXTUAL)
+
+
+def _ordered_success(t: Tables) -> list:
+    return (
+        t.loads.where(F.col("status") == loads.SUCCESS)
+        .orderBy("started_at", "load_id")
+        .select("load_id", "started_at")
+        .collect()
+    )
+
+
+def silver_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Merge load by load, stop part-way (leaving a half-written version), then resume."""
+    t = Tables(spark, root)
+    p = Pipeline(spark, root)
+    order = _ordered_success(t)
+    store_root = _store_root(spark, "silver-resume")
+    _stage_bronze(p, store_root, order)
+    first = snapshots.SilverStore(spark, store_root)
+    first.run(t.loads, max_loads=len(order) // 2)
+    # A stop while writing the next version: a snapshot folder without a commit.
+    nxt = first.version() + 1
+    first.table(silver.TEXTUAL).limit(1).write.mode("overwrite").parquet(f"{store_root}/textual/v={nxt:08d}")
+    resumed = snapshots.SilverStore(spark, store_root)
+    resumed.run(t.loads)
+    return resumed.table(silver.TEXTUAL)
+
+
+def streaming_silver_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each successful load's bronze partition as one micro-batch of a stream."""
+    t = Tables(spark, root)
+    p = Pipeline(spark, root)
+    order = _ordered_success(t)
+    store_root = _store_root(spark, "silver-stream")
+    _stage_bronze(p, store_root, order)
+    store = silver_stream.run_until_caught_up(spark, store_root, t.loads)
+    return store.table(silver.TEXTUAL)
+
+
+# --- chunks, vectors and search -----------------------------------------------------------
+
+def narrative_chunks(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.narrative_chunks(Pipeline(spark, root).rag_source)
+
+
+def narrative_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.narrative_length_profile(Pipeline(spark, root).rag_source)
+
+
+def newest_first_positions(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return vectors.newest_first_positions(vectors.narrative_chunks(Pipeline(spark, root).rag_source))
+
+
+def hashed_chunk_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.hashed_chunk_vectors(vectors.narrative_chunks(Pipeline(spark, root).rag_source))
+
+
+def build_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the whole index, overwrite ``out``, check one dimension and read it back."""
+    out = out or _store_root(spark, "vector-index")
+    chunks = vectors.narrative_chunks(Pipeline(spark, root).rag_source)
+    index_store.write_index(spark, vectors.build_index(chunks), out)
+    return index_store.read_index(spark, out)
+
+
+def vector_index_build(spark: SparkSession, root: str) -> DataFrame:
+    return build_vector_index(spark, root)
+
+
+def _search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Chunk ids and vectors, as the index holds them (positions are not needed to search)."""
+    chunks = vectors.narrative_chunks(Pipeline(spark, root).rag_source)
+    return vectors.hashed_chunk_vectors(chunks)
+
+
+def text_similarity_search(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.text_similarity_search(spark, Tables(spark, root).requests, _search_index(spark, root))
+
+
+def approx_similarity_search(spark: SparkSession, root: str) -> DataFrame:
+    requests = vectors.encoded_requests(Tables(spark, root).requests)
+    return clusters.ivf_search(requests, _search_index(spark, root))
+
+
+def narrative_knn_graph(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.narrative_knn_graph(spark, _search_index(spark, root))
+
+
+def embedding_knn_graph(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.embedding_knn_graph(spark, Tables(spark, root).embeddings)
+
+
+def narrative_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.topic_clusters(_search_index(spark, root))
+
+
+def incremental_index_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the index after every silver step, re-embedding only new or changed chunks."""
+    t = Tables(spark, root)
+    p = Pipeline(spark, root)
+    order = _ordered_success(t)
+    store_root = _store_root(spark, "silver-index")
+    _stage_bronze(p, store_root, order)
+    store = snapshots.SilverStore(spark, store_root)
+    refresher = index_store.IncrementalIndex(spark, store_root + "/index")
+    while store.pending_loads(t.loads).limit(1).count():
+        store.run(t.loads, max_loads=1)
+        refresher.refresh(store.table(silver.TEXTUAL))
+    return refresher.current()
+
+
+# --- approximate aggregates ---------------------------------------------------------------
+
+def approx_distinct_complaints_per_day(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    accepted = p.contract_records.where((F.col("contract") == "relaxed") & F.col("accepted"))
+    return sketches.approx_distinct_per_day(accepted)
+
+
+def approx_narrative_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_length_quantiles(Pipeline(spark, root).rag_source)
+
+
+def streaming_daily_counts_from(spark: SparkSession, root: str, landing: str, checkpoint: str) -> DataFrame:
+    """Run the per-day stream over record files staged in ``landing`` and return its result."""
+    p = Pipeline(spark, root)
+    relaxed = p.contract("relaxed")
+    return daily_stream.run(spark, landing, checkpoint, p.tables.files, relaxed)

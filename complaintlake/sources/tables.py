@@ -23,14 +23,28 @@ RECORD_FIELDS = [
 # The optional 19th field, present in files whose header has a rating column.
 RATING_FIELD = "rating"
 VALUE_FIELDS = RECORD_FIELDS + [RATING_FIELD]
+RECORD_SCHEMA = "file_name string, record_no bigint, " + ", ".join(f"{c} string" for c in VALUE_FIELDS)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    Per-record work (regex parsing, hashing) is CPU-bound; a table stored as one large row
+    group would otherwise be processed by a single task. Large inputs already scan as many
+    partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def complaint_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "complaint_records")
+    return spread(read_table(spark, root, "complaint_records"))
 
 
 def feed_files(spark: SparkSession, root: str) -> DataFrame:
