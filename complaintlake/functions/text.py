@@ -29,9 +29,17 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same set as literal characters, for btrim (no regex needed to strip the ends).
+WHITESPACE_LITERAL = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (Python ``str.strip``)."""
-    return F.regexp_replace(col_(c), "^" + WHITESPACE + "+|" + WHITESPACE + r"+\z", "")
+    return F.btrim(col_(c), F.lit(WHITESPACE_LITERAL))
 
 
 def empty_to_null(c: Column | str) -> Column:

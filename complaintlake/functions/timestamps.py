@@ -74,21 +74,37 @@ def _iso_local_and_zone(s: Column) -> tuple[Column, Column]:
     return local, zone
 
 
+def _layout_tries(z: Column, write) -> Column:
+    """Try the six layouts on ``z``, routed by cheap character tests to the one or two that can match."""
+    def attempt(i: int) -> Column:
+        p, r = LAYOUTS[i]
+        return F.when(z.rlike(p), write(F.regexp_replace(z, p, r)))
+
+    has_slash = F.instr(z, "/") > 0
+    has_t = (F.instr(z, "T") > 0) | (F.instr(z, "t") > 0)
+    return (
+        F.when(has_slash, F.coalesce(attempt(2), attempt(3)))
+        .when(has_t, F.coalesce(attempt(4), attempt(5)))
+        .otherwise(F.coalesce(attempt(0), attempt(1)))
+    )
+
+
+def normalise_parts(s: Column, z: Column) -> Column:
+    """:func:`normalise_timestamp` from the stripped text ``s`` and ``z`` (``s`` without any Z)."""
+    layout = _layout_tries(z, lambda local: F.concat(local, F.lit("Z")).try_cast("timestamp"))
+    iso_local, iso_zone = _iso_local_and_zone(s)
+    iso = F.when(s.rlike(ISO_FALLBACK), F.concat(iso_local, iso_zone).try_cast("timestamp"))
+    return F.coalesce(layout, iso)
+
+
 def normalise_timestamp(c: Column | str) -> Column:
     """Free-form date text to a UTC timestamp, or null when it cannot be read.
 
-    A layout whose regex matches but whose date is impossible falls through to the next
-    layout and finally to the ISO reading, as a trial-and-error parser would.
+    A layout whose regex matches but whose date is impossible falls through to the ISO
+    reading, as a trial-and-error parser would.
     """
     s = strip_whitespace(col_(c))
-    z = F.regexp_replace(s, "Z", "")
-    tries = [
-        F.when(z.rlike(p), F.concat(F.regexp_replace(z, p, r), F.lit("Z")).try_cast("timestamp"))
-        for p, r in LAYOUTS
-    ]
-    iso_local, iso_zone = _iso_local_and_zone(s)
-    tries.append(F.when(s.rlike(ISO_FALLBACK), F.concat(iso_local, iso_zone).try_cast("timestamp")))
-    return F.coalesce(*tries)
+    return normalise_parts(s, F.replace(s, F.lit("Z"), F.lit("")))
 
 
 def written_date_midnight(c: Column | str) -> Column:
@@ -97,15 +113,14 @@ def written_date_midnight(c: Column | str) -> Column:
     Null when :func:`normalise_timestamp` cannot read the text.
     """
     s = strip_whitespace(col_(c))
-    z = F.regexp_replace(s, "Z", "")
-    tries = []
-    for p, r in LAYOUTS:
-        local = F.regexp_replace(z, p, r)
+    z = F.replace(s, F.lit("Z"), F.lit(""))
+
+    def day_if_valid(local: Column) -> Column:
         ok = F.concat(local, F.lit("Z")).try_cast("timestamp").isNotNull()
-        day = F.concat(F.substring_index(local, " ", 1), F.lit(" 0:0:0Z")).try_cast("timestamp")
-        tries.append(F.when(z.rlike(p) & ok, day))
+        return F.when(ok, F.concat(F.substring_index(local, " ", 1), F.lit(" 0:0:0Z")).try_cast("timestamp"))
+
+    layout = _layout_tries(z, day_if_valid)
     iso_local, iso_zone = _iso_local_and_zone(s)
     iso_ok = F.concat(iso_local, iso_zone).try_cast("timestamp").isNotNull()
     iso_day = F.concat(F.substring_index(iso_local, " ", 1), F.lit(" 0:0:0Z")).try_cast("timestamp")
-    tries.append(F.when(s.rlike(ISO_FALLBACK) & iso_ok, iso_day))
-    return F.coalesce(*tries)
+    return F.coalesce(layout, F.when(s.rlike(ISO_FALLBACK) & iso_ok, iso_day))

@@ -24,7 +24,7 @@ from complaintlake.functions.text import (
     has_real_text,
     strip_whitespace,
 )
-from complaintlake.functions.timestamps import normalise_timestamp
+from complaintlake.functions.timestamps import normalise_parts
 from complaintlake.sources.tables import VALUE_FIELDS
 
 CANONICAL = ["feedback_id", "created_at", "user_id", "channel", "rating", "text"]
@@ -242,9 +242,11 @@ def coerce(planned: DataFrame, contracts: list[FieldContract]) -> DataFrame:
         F.coalesce(field_at(_pos_col("Issue")), field_at(_pos_col("Sub-issue"))).alias("issue"),
         field_at(_pos_col("Product")).alias("product_raw"),
     )
+    # Stripped date text as its own column, so the layout trials below share one strip.
+    df = df.withColumn("_date_text", strip_whitespace("raw_created_at"))
     df = df.withColumns(
         {
-            "created_at": normalise_timestamp("raw_created_at"),
+            "created_at": normalise_parts(F.col("_date_text"), F.replace(F.col("_date_text"), F.lit("Z"), F.lit(""))),
             "rating": lenient_double("raw_rating"),
             "has_text": has_real_text("text"),
             "side": F.when(has_nonspace_text("text"), F.lit("textual")).otherwise(F.lit("nontextual")),
@@ -256,4 +258,4 @@ def coerce(planned: DataFrame, contracts: list[FieldContract]) -> DataFrame:
             "summary": F.when(~F.col("has_text"), summary_expr()),
         }
     )
-    return df.withColumn("accepted", F.size("errors") == 0)
+    return df.withColumn("accepted", F.size("errors") == 0).drop("_date_text")
