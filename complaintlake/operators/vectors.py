@@ -79,7 +79,7 @@ def hashed_chunk_vectors(chunks: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame
 
 def build_index(chunks: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Chunk metadata, newest-first position and vector, one row per chunk."""
-    embedded = chunks.drop("chunk_text").withColumn("embedding", hashed_embedding(chunks["chunk_text"], dim))
+    embedded = chunks.withColumn("embedding", hashed_embedding("chunk_text", dim)).drop("chunk_text")
     return with_positions(embedded, newest_first_order()).select(*INDEX_COLUMNS)
 
 

@@ -568,3 +568,82 @@ REFERENCE_SQL.update(
     }
 )
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v is not None}
+
+_LATEST = (
+    "(SELECT load_id FROM load_runs WHERE status = 'success' ORDER BY started_at DESC, load_id DESC LIMIT 1)"
+)
+
+SILVER_SPLIT_LATEST_LOAD = SILVER_TEXTUAL_REPLAY.replace(
+    "FROM load_runs WHERE status = 'success'",
+    f"FROM load_runs WHERE status = 'success' AND load_id = {_LATEST}",
+)
+
+LATEST_LOAD_SLICE = f"""
+WITH {_DETAIL.strip()}
+SELECT load_id, row_num, feedback_id, created_at, user_id, channel, rating, text FROM detail
+WHERE load_id = {_LATEST}
+"""
+
+STREAMING_FILE_INGEST = f"""
+WITH {_COERCED.strip()}
+SELECT file_name, record_no AS row_num, NULL::VARCHAR AS load_id, feedback_id, created_at, user_id, channel, rating, text
+FROM validated WHERE contract = 'relaxed' AND len(errors) = 0
+"""
+
+STREAMING_DAILY_COUNTS = f"""
+WITH {_COERCED.strip()}
+SELECT date_trunc('day', created_at)::TIMESTAMP AS day, count(*) AS records,
+       count(*) FILTER (WHERE text IS NOT NULL AND trim(text, ' ') <> '') AS textual
+FROM validated WHERE contract = 'relaxed' AND len(errors) = 0 GROUP BY 1
+"""
+
+_CHUNKS = f"""
+{_SILVER},
+chunks AS (
+  SELECT t.feedback_key AS doc_id, (s.i)::INTEGER AS chunk_id, t.feedback_id, t.created_at, t.company, t.product, t.issue,
+         length(substring(t.text, s.i * 680 + 1, 800))::INTEGER AS chunk_chars,
+         substring(t.text, s.i * 680 + 1, 800) AS chunk_text
+  FROM textual t,
+       LATERAL (SELECT unnest(range(0, CASE WHEN length(t.text) = 0 THEN 0
+                                            ELSE greatest(ceil((length(t.text) - 800) / 680.0), 0)::BIGINT + 1 END)) AS i) s
+)"""
+
+NARRATIVE_CHUNKS = f"""
+WITH {_CHUNKS.strip()}
+SELECT * FROM chunks
+"""
+
+NEWEST_FIRST_POSITIONS = f"""
+WITH {_CHUNKS.strip()}
+SELECT doc_id, chunk_id, (row_number() OVER (ORDER BY created_at DESC, doc_id, chunk_id) - 1)::BIGINT AS position
+FROM chunks
+"""
+
+LAYER_ROW_COUNTS = f"""
+WITH {_CHUNKS.strip()},
+rejected AS (
+  SELECT v.record_no FROM validated v JOIN ok_loads l ON l.file_name = v.file_name AND l.contract = v.contract
+  WHERE l.load_path = 'contract' AND len(v.errors) > 0
+)
+SELECT 'bronze' AS layer, (SELECT count(*) FROM detail) AS n
+UNION ALL SELECT 'rejects', (SELECT count(*) FROM rejected)
+UNION ALL SELECT 'silver_textual', (SELECT count(*) FROM textual)
+UNION ALL SELECT 'silver_nontextual', (SELECT count(*) FROM nontextual)
+UNION ALL SELECT 'retrieval_source', (SELECT count(*) FROM textual)
+UNION ALL SELECT 'chunks', (SELECT count(*) FROM chunks)
+"""
+
+REFERENCE_SQL.update(
+    {
+        "silver_split_latest_load": SILVER_SPLIT_LATEST_LOAD,
+        "silver_resume_after_stop": SILVER_TEXTUAL_REPLAY,
+        "streaming_silver_upsert": SILVER_TEXTUAL_REPLAY,
+        "latest_load_slice": LATEST_LOAD_SLICE,
+        "narrative_chunks": NARRATIVE_CHUNKS,
+        "newest_first_positions": NEWEST_FIRST_POSITIONS,
+        "layer_row_counts": LAYER_ROW_COUNTS,
+        "streaming_daily_counts": STREAMING_DAILY_COUNTS,
+    }
+)
+# The streamed ingest assigns its own load ids, so they are compared without that column.
+STREAMING_FILE_INGEST_NO_LOAD_ID = STREAMING_FILE_INGEST
