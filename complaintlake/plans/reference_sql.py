@@ -104,9 +104,29 @@ SELECT file_name, record_no, rating AS rating_text, {parse_rating('rating')} AS
 FROM complaint_records WHERE rating IS NOT NULL
 """
 
+def _slug(name: str) -> str:
+    return "e_" + name.lower().replace("-", "_").replace(" ", "_")
+
+
+def _exact(header: str, name: str) -> str:
+    """Field under the last header exactly equal to ``name`` (positions come from ``fpos``)."""
+    if header.startswith("v."):
+        return f"v.v[v.{_slug(name)}]"
+    return f"v[{_slug(name)}]"
+
+
+_EXACT_NAMES = ["Product", "Sub-product", "Issue", "Sub-issue", "Company", "State", "Submitted via"]
+_FPOS = "fpos AS (SELECT file_name, " + ", ".join(
+    f"(SELECT max(i) FROM (SELECT unnest(header) AS h, generate_subscripts(header, 1) AS i) WHERE h = '{n}') AS {_slug(n)}"
+    for n in _EXACT_NAMES
+) + " FROM feed_files)"
+_ECOLS = ", ".join(_slug(n) for n in _EXACT_NAMES)
+
+
 # Records under every contract with the six coerced values and the validation errors.
 _COERCED = f"""
 {_MAPPED.strip()},
+{_FPOS},
 plan AS (
   SELECT file_name, contract,
          max(pos) FILTER (WHERE canonical = 'feedback_id') AS p_fid,
@@ -123,11 +143,12 @@ req AS (
 ),
 vals AS (
   SELECT r.file_name, r.record_no, p.contract, {_VALUES} AS v, f.header,
-         p.p_fid, p.p_ts, p.p_uid, p.p_ch, p.p_rt, p.p_tx
+         p.p_fid, p.p_ts, p.p_uid, p.p_ch, p.p_rt, p.p_tx, {_ECOLS}
   FROM complaint_records r JOIN plan p USING (file_name) JOIN feed_files f USING (file_name)
+       JOIN fpos USING (file_name)
 ),
 coerced AS (
-  SELECT file_name, record_no, contract, header, v,
+  SELECT file_name, record_no, contract, header, v, {_ECOLS},
          nullif(v[p_fid], '') AS feedback_id,
          v[p_ts] AS raw_ts,
          {parse_ts('v[p_ts]')} AS created_at,
@@ -188,14 +209,6 @@ FROM validated WHERE len(errors) = 0
 """
 
 
-def _exact(header: str, name: str) -> str:
-    """Field under the last header exactly equal to ``name``."""
-    return (
-        f"v[(SELECT max(i) FROM (SELECT unnest({header}) AS h, generate_subscripts({header}, 1) AS i) "
-        f"WHERE h = '{name}')]"
-    )
-
-
 _SUMMARY_PARTS = ["Product", "Sub-product", "Issue", "Sub-issue", "Company", "State", "Submitted via"]
 
 SYNTHETIC_SUMMARY = f"""
@@ -206,9 +219,10 @@ FROM coerced WHERE NOT coalesce({_strip('text')} <> '', false)
 """
 
 ATTRIBUTE_FALLBACK = f"""
-WITH vals AS (
-  SELECT r.file_name, r.record_no, {_VALUES} AS v, f.header
-  FROM complaint_records r JOIN feed_files f USING (file_name)
+WITH {_FPOS},
+vals AS (
+  SELECT r.file_name, r.record_no, {_VALUES} AS v, {_ECOLS}
+  FROM complaint_records r JOIN fpos USING (file_name)
 )
 SELECT file_name, record_no,
        {_exact('header', 'Company')} AS company,
