@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def both_tables(textual: DataFrame, nontextual: DataFrame, cols: list[str]) -> DataFrame:
+def both_tables(textual: DataFrame, nontextual: DataFrame | None, cols: list[str]) -> DataFrame:
+    """Rows of both silver tables; pass the combined frame alone (``nontextual=None``) to read
+    both sides from a single aggregate."""
+    if nontextual is None:
+        return textual.select(*cols)
     return textual.select(*cols).unionByName(nontextual.select(*cols))
 
 
@@ -86,3 +90,12 @@ def layer_row_counts(layers: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def complaints_in_both_sides(both: DataFrame) -> DataFrame:
+    """Same as :func:`complaints_in_both_tables`, from the combined silver frame in one pass."""
+    per_id = both.where(F.col("feedback_id").isNotNull()).groupBy("feedback_id").agg(
+        F.count_if(F.col("side") == "textual").alias("textual_rows"),
+        F.count_if(F.col("side") == "nontextual").alias("nontextual_rows"),
+    )
+    return per_id.where((F.col("textual_rows") > 0) & (F.col("nontextual_rows") > 0))

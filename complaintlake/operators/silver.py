@@ -157,3 +157,42 @@ def rag_source(textual: DataFrame) -> DataFrame:
     return textual.select(
         "feedback_key", "feedback_id", "created_at", "company", "product", "issue", F.col("text").alias("body")
     )
+
+
+BOTH_TAKE_NEW = ["rating", "channel", "text", "synthetic_summary"]
+BOTH_COLUMNS = ["side"] + [c for c in TEXTUAL_COLUMNS] + ["synthetic_summary"]
+
+
+def keyed_detail(detail: DataFrame) -> DataFrame:
+    """Every bronze row with its side, its key on that side and its merge order."""
+    textual = has_nonspace_text("text")
+    return detail.select(
+        "*",
+        F.when(textual, F.lit(TEXTUAL.name)).otherwise(F.lit(NONTEXTUAL.name)).alias("side"),
+        F.when(textual, textual_key("text", "created_at", "user_id", "feedback_id", "company"))
+        .otherwise(nontextual_key("created_at", "user_id", "feedback_id", "company", "product_raw"))
+        .alias(KEY),
+        F.struct("started_at", "load_id", "row_num").alias("ord"),
+    )
+
+
+def replay_both(detail: DataFrame, loads: DataFrame | None = None) -> DataFrame:
+    """Both silver tables from one pass: one row per (side, key) by the merge rules.
+
+    A filter on ``side`` is pushed below the aggregate, so reading one side computes only
+    that side's rows.
+    """
+    rows = keyed_detail(detail)
+    aborted = rows.where(F.col("created_at").isNull()).select("load_id", "side").distinct()
+    rows = join_small(rows, aborted, ["load_id", "side"], "left_anti", bounded_by=loads)
+    ord_ = F.col("ord")
+    first = F.min_by(
+        F.struct(*[F.col(c) for c in KEEP], F.col("finished_at").alias("first_seen_at"), F.col("load_id")), ord_
+    ).alias("first")
+    take = [F.max_by(c, F.when(F.col(c).isNotNull(), ord_)).alias(c) for c in BOTH_TAKE_NEW]
+    agg = rows.groupBy("side", KEY).agg(first, F.max_by("finished_at", ord_).alias("last_seen_at"), *take)
+    return agg.select("side", KEY, "first.*", "last_seen_at", *BOTH_TAKE_NEW).select(*BOTH_COLUMNS)
+
+
+def side_of(both: DataFrame, side: Side) -> DataFrame:
+    return both.where(F.col("side") == side.name).select(*side.columns)

@@ -66,13 +66,18 @@ class Pipeline:
             silver.bulk_detail(self.bulk_bronze, self.loads)
         )
 
+    @cached_property
+    def silver_both(self) -> DataFrame:
+        """Both silver tables in one frame, with a ``side`` column (one pass, one shuffle)."""
+        return silver.replay_both(self.silver_detail, self.loads)
+
     @cached_property
     def silver_textual(self) -> DataFrame:
-        return silver.replay(self.silver_detail, silver.TEXTUAL, self.loads)
+        return silver.side_of(self.silver_both, silver.TEXTUAL)
 
     @cached_property
     def silver_nontextual(self) -> DataFrame:
-        return silver.replay(self.silver_detail, silver.NONTEXTUAL, self.loads)
+        return silver.side_of(self.silver_both, silver.NONTEXTUAL)
 
     @cached_property
     def unified(self) -> DataFrame:

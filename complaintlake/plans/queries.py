@@ -135,32 +135,32 @@ def gold_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_daily_product_counts(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return gold.daily_product_counts(p.silver_textual, p.silver_nontextual)
+    return gold.daily_product_counts(p.silver_both, None)
 
 
 def gold_latest_product_counts(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return gold.latest_product_counts(gold.daily_product_counts(p.silver_textual, p.silver_nontextual))
+    return gold.latest_product_counts(gold.daily_product_counts(p.silver_both, None))
 
 
 def top_companies_per_month(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return gold.top_companies_per_month(p.silver_textual, p.silver_nontextual)
+    return gold.top_companies_per_month(p.silver_both, None)
 
 
 def channel_mix_by_product(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return gold.channel_mix_by_product(p.silver_textual, p.silver_nontextual)
+    return gold.channel_mix_by_product(p.silver_both, None)
 
 
 def ingest_latency_by_product(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return gold.ingest_latency_by_product(p.silver_textual, p.silver_nontextual)
+    return gold.ingest_latency_by_product(p.silver_both, None)
 
 
 def complaints_in_both_tables(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    return gold.complaints_in_both_tables(p.silver_textual, p.silver_nontextual)
+    return gold.complaints_in_both_sides(p.silver_both)
 
 
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
