@@ -109,3 +109,35 @@ def latest_record_view(state: DataFrame) -> DataFrame:
         "versions",
         F.col("first.file_name").alias("first_file_name"),
     )
+
+
+class ComplaintVersionsTable:
+    """Keyed table of complaint versions, one row per complaint id, updated as files land.
+
+    Each update merges the newly landed files' records into the stored state with one full
+    outer join on ``complaint_id`` and writes the result as a new version folder; only
+    committed versions (those with Spark's success marker) are read.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.version = 0
+
+    def _path(self, v: int) -> str:
+        return f"{self.root}/v={v:08d}"
+
+    def state(self) -> DataFrame | None:
+        return self.spark.read.parquet(self._path(self.version)) if self.version else None
+
+    def update(self, records: DataFrame, files: DataFrame) -> int:
+        batch = complaint_versions(records, files)
+        current = self.state()
+        merged = batch if current is None else merge_complaint_versions(current, batch)
+        v = self.version + 1
+        merged.write.mode("overwrite").parquet(self._path(v))
+        self.version = v
+        return v
+
+    def view(self) -> DataFrame:
+        return latest_record_view(self.state())

@@ -179,8 +179,16 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_record_per_complaint(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed table of the latest version per complaint id, built as files land: the files
+    landed up to the median landing time first, then the rest as an update."""
     t = Tables(spark, root)
-    return quality.latest_record_per_complaint(t.records, t.files)
+    cut = t.files.agg(F.percentile_approx("landed_at", 0.5).alias("m")).first()["m"]
+    early = t.files.where(F.col("landed_at") <= F.lit(cut)) if cut is not None else t.files
+    late = t.files.join(early.select("file_name"), "file_name", "left_anti")
+    table = quality.ComplaintVersionsTable(spark, _store_root(spark, "complaint-versions"))
+    table.update(t.records.join(early.select("file_name"), "file_name", "left_semi"), early)
+    table.update(t.records.join(late.select("file_name"), "file_name", "left_semi"), late)
+    return table.view()
 
 
 def flagship(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +273,8 @@ def silver_split_latest_load(spark: SparkSession, root: str) -> DataFrame:
     latest = loads.latest_successful_load(t.loads).select("load_id")
     chosen = t.loads.join(latest, "load_id", "left_semi")
     p = Pipeline(spark, root, loads=chosen)
-    store = snapshots.SilverStore(spark, _store_root(spark, "silver-latest"))
+    root_dir = _store_root(spark, "silver-latest")
+    store = snapshots.SilverStore(spark, root_dir, audit=audit.AuditLog(spark, root_dir + "/audit"))
     _stage_bronze(p, store.root, chosen.select("load_id").collect())
     store.run(chosen)
     return store.table(silver.TEXTUAL)
