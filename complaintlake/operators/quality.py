@@ -135,7 +135,7 @@ class ComplaintVersionsTable:
         current = self.state()
         merged = batch if current is None else merge_complaint_versions(current, batch)
         v = self.version + 1
-        merged.write.mode("overwrite").parquet(self._path(v))
+        merged.write.mode("errorifexists").parquet(self._path(v))
         self.version = v
         return v
 

@@ -300,7 +300,7 @@ def silver_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     first.run(t.loads, max_loads=len(order) // 2)
     # A stop while writing the next version: a snapshot folder without a commit.
     nxt = first.version() + 1
-    first.table(silver.TEXTUAL).limit(1).write.mode("overwrite").parquet(f"{store_root}/textual/v={nxt:08d}")
+    first.table(silver.TEXTUAL).limit(1).write.mode("errorifexists").parquet(f"{store_root}/textual/v={nxt:08d}-stopped")
     resumed = snapshots.SilverStore(spark, store_root)
     resumed.run(t.loads)
     return resumed.table(silver.TEXTUAL)
@@ -337,7 +337,8 @@ def hashed_chunk_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rebuild the whole index, overwrite ``out``, check one dimension and read it back."""
+    """Rebuild the whole index as the new current build under ``out``, check one dimension and
+    read it back."""
     out = out or _store_root(spark, "vector-index")
     chunks = vectors.narrative_chunks(Pipeline(spark, root).rag_source)
     index_store.write_index(spark, vectors.build_index(chunks), out)

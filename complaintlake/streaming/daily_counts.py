@@ -4,7 +4,7 @@ Record files land in a folder (one Parquet file set per landed CSV file, in land
 The stream reads one file per trigger, maps headers and validates records under the given
 contract by a stream-static join with the per-file plan, and keeps a running aggregate per
 UTC day with no watermark, so a record counts in its own day however late its file lands.
-The day table is small (one row per calendar day) and is rewritten whole after each batch.
+The day table is small (one row per calendar day); each batch writes it whole into its own folder.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def start(spark: SparkSession, landing: str, checkpoint: str, out: str, files: D
     accepted = coerce(records.join(plan, "file_name"), contract).where("accepted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        # One folder per micro-batch; the newest complete one is the current day table.
+        batch.write.mode("append").parquet(f"{out}/batch={batch_id:012d}")
 
     return (
         day_counts(accepted).writeStream.outputMode("complete")
@@ -44,4 +45,9 @@ def run(spark: SparkSession, landing: str, checkpoint: str, files: DataFrame, co
     out = checkpoint.rstrip("/") + "_result"
     q = start(spark, landing, checkpoint, out, files, contract)
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return latest_result(spark, out)
+
+
+def latest_result(spark: SparkSession, out: str) -> DataFrame:
+    batches = spark.read.parquet(out).select("batch").distinct().agg(F.max("batch").alias("b")).first()["b"]
+    return spark.read.parquet(f"{out}/batch={batches:012d}")
