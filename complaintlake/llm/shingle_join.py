@@ -4,10 +4,10 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
 search goes through ever fewer documents with ever dearer tests:
 
 1. Documents with equal sets become one class.
-2. Classes meet under keys: each set's smallest shingle hashes. The hashes order all shingles at
-   random, alike for every document. Of two sets with similarity s, each next shingle in that order
-   is shared with probability s, so linked sets share none of their first k with a probability of at
-   most (1 - s)**k. For 20 keys and s = 0.75 that is 1e-12, below the chance that hashes collide.
+2. Classes meet under keys. A key names the smallest shingle of a set in each of three random orders,
+   alike for every document. Sets with similarity s share one key with probability s**3, and none of
+   40 with (1 - s**3)**40. For linked sets that is at most 3e-10, below the chance that hashes collide.
+   Documents that only share a common passage hardly meet, however many there are.
 3. Under each key an R-tree over count vectors (how many shingles fall into each hash group) drops
    pairs whose overlap can't suffice: the summed minima of two vectors, or of the upper corners of
    two boxes, bound the overlap from above.
@@ -29,7 +29,8 @@ from complaintlake.llm.components import connected_components
 from complaintlake.llm.frames import settled
 from complaintlake.llm.shingles import mixed, shingle_sets
 
-KEYS = 20
+KEYS = 40
+ORDERS = 3
 GROUPS = 64
 # Documents compared in one task at a time; longer lists are dealt into blocks of this size.
 BLOCK = 2048
@@ -41,29 +42,38 @@ FEATURES = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("digest", T.BinaryType()),
         T.StructField("keys", T.ArrayType(T.LongType())),
-        T.StructField("more_keys", T.ArrayType(T.LongType())),
         T.StructField("counts", T.BinaryType()),
     ]
 )
-_SECOND_ORDER = np.uint64(0xA24BAED4963EE407)
+# Odd factors; each puts all hashes in another order.
+_FACTORS = np.random.default_rng(11).integers(0, 2**63, KEYS * ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ROWS = 4096
+
+
+def _keys(s: np.ndarray) -> np.ndarray:
+    """The keys of a set of hashes."""
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
+    for i in range(0, len(s), _ROWS):
+        np.minimum(least, (s[i : i + _ROWS, None] * _FACTORS).min(0), out=least)
+    keys = np.arange(KEYS, dtype=np.uint64)
+    for order in least.reshape(ORDERS, KEYS):
+        keys = mixed(keys ^ order)
+    return keys.view(np.int64)
 
 
 @F.arrow_udf(FEATURES)
 def _features(texts: pa.Array) -> pa.Array:
-    """Size, digest, keys in two orders and count vector of each text's shingle set."""
-    n, digest, keys, more, counts = [], [], [], [], []
+    """Size, digest, keys and count vector of each text's shingle set."""
+    n, digest, keys, counts = [], [], [], []
     for s in shingle_sets(texts):
         n.append(len(s))
         # Two sums over differently mixed hashes name the set, whatever its size.
-        digest.append(mixed(s).sum().tobytes() + mixed(s * _SECOND_ORDER).sum().tobytes())
-        keys.append(s[:KEYS].view(np.int64))
-        other = mixed(s ^ _SECOND_ORDER)
-        more.append(np.sort(other if len(s) <= KEYS else np.partition(other, KEYS)[:KEYS]).view(np.int64))
-        counts.append(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
-    lists = lambda x: pa.array(x, pa.list_(pa.int64()))
+        digest.append(mixed(s).sum().tobytes() + mixed(s * _FACTORS[0]).sum().tobytes())
+        keys.append(_keys(s))
+        counts.append(np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
     return pa.StructArray.from_arrays(
-        [pa.array(n, pa.int64()), pa.array(digest, pa.binary()), lists(keys), lists(more), pa.array(counts, pa.binary())],
-        ["n", "digest", "keys", "more_keys", "counts"],
+        [pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+        ["n", "digest", "keys", "counts"],
     )
 
 
@@ -197,19 +207,10 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     first = features.join(
         classes.select(F.col("node").alias("id"), F.col("digest").alias("_of")), "id"
     ).filter("digest = _of").withColumnRenamed("id", "node")
-    first = settled(first.select("node", "n", "keys", "more_keys", "counts"))
-
-    met = settled(_met(first.select("node", F.explode("keys").alias("key"))))
-    # A key that very many documents share is split by a second key from another random order.
-    split = (
-        met.filter(F.col("size") > BLOCK)
-        .select("node", "key")
-        .join(first.select("node", "more_keys"), "node")
-        .select("node", F.explode("more_keys").alias("_more"), "key")
-        .select("node", F.xxhash64("key", "_more").alias("key"))
-    )
-    meetings = met.filter(F.col("size") <= BLOCK).select("node", "key", "size").union(_met(split).select("node", "key", "size"))
-    meetings = settled(meetings.join(first.select("node", "n", "counts"), "node"))
+    first = settled(first.select("node", "n", "keys", "counts"))
+
+    met = _met(first.select("node", F.explode("keys").alias("key")))
+    meetings = settled(met.join(first.select("node", "n", "counts"), "node"))
     candidates = settled(connected_components(_linked(meetings, "counts", percent, 50_000)))
 
     groups = candidates.groupBy("root").agg(F.count("node").alias("size"))
