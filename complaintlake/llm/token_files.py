@@ -42,14 +42,12 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     escapes = np.add.reduceat(escaped, np.arange(0, len(ids), BLOCK), dtype=np.int64) if blocks else np.zeros(0, np.int64)
     grid = np.zeros((blocks, BLOCK + int(COUNTS[0])), np.uint64)
     grid[:, :BLOCK].flat[: len(ids)] = values  # what follows the last id is zero and fits any width
-    width = np.zeros(grid.shape, np.uint8)
-    for b in range(20):
-        width += (grid >> np.uint64(b)) > 0
+    width = np.frexp(grid.astype(np.float32))[1].astype(np.uint8)  # bits of each value; exact up to 24
     # The densest selector whose ids all fit, at every position.
     choice = np.full((blocks, BLOCK), len(COUNTS) - 1, np.uint8)
+    wide = np.zeros((blocks, grid.shape[1] + 1), np.int16)
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.cumsum(width > BITS[s], axis=1, dtype=np.int32)
-        wide = np.concatenate([np.zeros((blocks, 1), np.int32), wide], 1)
+        np.cumsum(width > BITS[s], axis=1, out=wide[:, 1:])
         choice[wide[:, COUNTS[s] : COUNTS[s] + BLOCK] == wide[:, :BLOCK]] = s
     sizes = np.full(blocks, BLOCK)
     if blocks:

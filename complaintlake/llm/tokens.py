@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import struct
 from functools import lru_cache
@@ -85,9 +86,13 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         out = []
-        for words in (t.split(" ") for t in texts):
-            ids = [self.known.after_line[words[0]], *map(self.known.__getitem__, islice(words, 1, None))]
-            out.append(b"".join(encode_all(self.tokenizer, _cut(words)) if None in ids else ids))
+        gc.disable()  # nothing here forms cycles, and each search for some would visit all known words
+        try:
+            for words in (t.split(" ") for t in texts):
+                ids = [self.known.after_line[words[0]], *map(self.known.__getitem__, islice(words, 1, None))]
+                out.append(b"".join(encode_all(self.tokenizer, _cut(words)) if None in ids else ids))
+        finally:
+            gc.enable()
         for known in (self.known, self.known.after_line):
             if len(known) > REMEMBERED_WORDS:
                 kept = list(islice(known.items(), REMEMBERED_WORDS // 2))
