@@ -99,8 +99,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     page = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) as bigint)")
     return warc.read_archive(spark, folder).select(
         page("record_id").alias("page_id"),
-        F.coalesce(F.octet_length("payload"), "stated_bytes").cast("long").alias("payload_bytes"),
-        F.coalesce(F.sha2("payload", 256), "stated_digest").alias("payload_digest"),
+        F.coalesce("payload_bytes", "stated_bytes").alias("payload_bytes"),
+        F.coalesce("payload_digest", "stated_digest").alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
     )

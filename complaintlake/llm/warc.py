@@ -64,10 +64,36 @@ def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str =
     ).text(folder)
 
 
+CONTENT_LENGTH = r"regexp_extract(head, '(?i)(?:^|\\r\\n)Content-Length: *([0-9]+)', 1)"
+
+
 def _field(name: str) -> Column:
     return F.nullif(F.regexp_extract("head", rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1), F.lit(""))
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    """``records`` with the fields and payload of the record in ``value`` (without its magic) in its place."""
+    parsed = records.withColumn("head", F.substring_index("value", GAP, 1))
+    length = F.expr(f"coalesce(try_cast({CONTENT_LENGTH} as int), 0)")
+    block = F.expr(f"substring(cast(value as binary), octet_length(head) + {len(GAP) + 1}, _length)")
+    parsed = parsed.withColumn("_length", length).withColumn("_block", block.cast("string"))
+    body = F.expr(f"substring(cast(_block as binary), octet_length(_http) + {len(GAP) + 1})")
+    parsed = parsed.withColumn("_http", F.substring_index("_block", GAP, 1))
+    parsed = parsed.withColumns(
+        {
+            "record_id": F.regexp_extract(_field("WARC-Record-ID"), "<(.*)>", 1),
+            "record_type": _field("WARC-Type"),
+            "target": _field("WARC-Target-URI"),
+            "refers_to": F.regexp_extract(_field("WARC-Refers-To"), "<(.*)>", 1),
+            "stated_digest": F.substring_index(_field("WARC-Payload-Digest"), ":", -1),
+            "stated_bytes": F.expr(r"try_cast(regexp_extract(_http, '(?i)\\r\\nContent-Length: *([0-9]+)', 1) as bigint)"),
+            "payload": F.when(_field("WARC-Type") != "revisit", body),
+        }
+    )
+    parsed = parsed.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
+    return parsed.drop("value", "head", "_length", "_block", "_http")
+
+
 def _reached(runs: DataFrame) -> DataFrame:
     """Where the chain from offset 0 enters ``runs`` (``file``, ``begin`` and ``end`` of possible entries)."""
     chain = settled(runs.select("file", "begin", F.col("end").alias("jump"), (F.col("begin") == 0).alias("reached")))
@@ -88,20 +114,20 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the uncompressed WARC files in ``folder``.
 
     Returns ``file``, ``offset``, ``record_id``, ``record_type``, ``target``, ``refers_to``,
-    ``stated_digest`` and ``payload`` (binary; of a revisit, which stores none, null) and
-    ``stated_bytes``. A file that breaks off gives the records before the break.
+    ``stated_digest``, ``stated_bytes``, ``payload`` (binary) and its ``payload_digest`` and
+    ``payload_bytes`` (these three are null for a revisit, which stores no payload). A file that breaks
+    off gives the records before the break. The files are scanned again for the payloads, so neither
+    they nor the session's settings for splitting files may change before the result is read.
     """
     scan = spark.read.option("lineSep", MAGIC).text(folder)
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part")]
-    pieces_at = fresh_folder(spark, "warc-pieces")
-    scan.select(*place, F.monotonically_increasing_id().alias("n"), "value").write.parquet(pieces_at)
-    pieces = spark.read.parquet(pieces_at)
+    pieces = scan.select(*place, F.monotonically_increasing_id().alias("n"), "value")
 
     # Before the first magic of a file stands an empty piece; each other piece follows a magic.
     sizes = (F.octet_length("value") + len(MAGIC)).cast("long")
     head = F.substring_index("value", GAP, 1)
     parsed = pieces.select("file", "part", "n", sizes.alias("size"), head.alias("head"))
-    length = F.expr("try_cast(regexp_extract(head, '(?i)(?:^|\\r\\n)Content-Length: *([0-9]+)', 1) as bigint)")
+    length = F.expr(f"try_cast({CONTENT_LENGTH} as bigint)")
     parsed = parsed.select("file", "part", "n", "size", (F.octet_length("head") + len(MAGIC) + 2 * len(GAP) + length).alias("length"))
     in_part = Window.partitionBy("file", "part").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     parts = parsed.groupBy("file", "part").agg(F.sum("size").alias("_size"))
@@ -129,6 +155,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     whole = records.filter("next <= begin + size").select("n", "file", "begin")
     broken = records.filter("next > begin + size").select("file", F.col("begin").alias("_begin"), F.col("next").alias("_next"))
     parts_of = runs.select("file", "begin", "n").join(broken, "file").filter("begin >= _begin and begin < _next")
+    # Read from files, the list has a known size, and Spark moves no payloads while it is small.
+    list_at = fresh_folder(spark, "warc-parts")
+    parts_of.write.parquet(list_at)
+    parts_of = spark.read.parquet(list_at)
     joined = (
         pieces.select("n", "value")
         .join(parts_of.select("n", "file", "begin", "_begin"), "n")
@@ -136,20 +166,6 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("begin", "value"))).alias("_all"))
         .select("file", F.col("_begin").alias("begin"), F.array_join("_all.value", MAGIC).alias("value"))
     )
-    texts = pieces.select("n", "value").join(whole.hint("shuffle_hash"), "n").select("file", "begin", "value").union(joined)
-    parsed = texts.withColumn("head", F.substring_index("value", GAP, 1))
-    block = F.expr(f"substring(cast(value as binary), octet_length(head) + {len(GAP) + 1}, _length)")
-    parsed = parsed.withColumn("_length", _field("Content-Length").cast("int")).withColumn("_block", block.cast("string"))
-    http = F.substring_index("_block", GAP, 1)
-    payload = F.expr(f"substring(cast(_block as binary), octet_length(_http) + {len(GAP) + 1})")
-    return parsed.withColumn("_http", http).select(
-        "file",
-        F.col("begin").alias("offset"),
-        F.regexp_extract(_field("WARC-Record-ID"), "<(.*)>", 1).alias("record_id"),
-        _field("WARC-Type").alias("record_type"),
-        _field("WARC-Target-URI").alias("target"),
-        F.regexp_extract(_field("WARC-Refers-To"), "<(.*)>", 1).alias("refers_to"),
-        F.substring_index(_field("WARC-Payload-Digest"), ":", -1).alias("stated_digest"),
-        F.regexp_extract("_http", r"(?i)\r\nContent-Length: *([0-9]+)", 1).cast("long").alias("stated_bytes"),
-        F.when(_field("WARC-Type") != "revisit", payload).alias("payload"),
-    )
+    # Payloads are parsed before the join, so those that nobody asks for aren't moved.
+    found = _parsed(pieces.select("n", "value")).join(whole, "n").drop("n")
+    return found.unionByName(_parsed(joined)).withColumnRenamed("begin", "offset")
