@@ -36,8 +36,6 @@ SUMMARY_HEADERS = ["Product", "Sub-product", "Issue", "Sub-issue", "Company", "S
 HAS_TEXT_KEY = "_has_text"
 SYNTHETIC_KEY = "_synthetic_text"
 
-MAX_CONTRACT_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -64,15 +62,9 @@ class FieldContract:
         return None
 
 
-def read_contracts(field_contracts: DataFrame, max_rows: int = MAX_CONTRACT_ROWS) -> list[FieldContract]:
-    """Collect the contract table (a fixed-size configuration table) with a row bound."""
-    rows = (
-        field_contracts.dropDuplicates(["contract", "canonical"])
-        .limit(max_rows + 1)
-        .collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(f"field contract table exceeds {max_rows} rows")
+def read_contracts(field_contracts: DataFrame) -> list[FieldContract]:
+    """Collect the contract table, a configuration table of fixed size."""
+    rows = field_contracts.dropDuplicates(["contract", "canonical"]).collect()
     by_name: dict[str, list[FieldRule]] = {}
     for r in rows:
         by_name.setdefault(r["contract"], []).append(

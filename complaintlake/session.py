@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when it is unset, as in a local test session,
-    a fresh local folder is taken and recorded in the session.
+    Read from ``spark.checkpoint.dir``. Where it is unset, a local
+    session takes a fresh local folder and records it; a cluster has no such folder, so that is an error.
     """
     d = spark.conf.get(CHECKPOINT_KEY, None)
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="complaintlake-")
         spark.conf.set(CHECKPOINT_KEY, d)
     spark.sparkContext.setCheckpointDir(d)
