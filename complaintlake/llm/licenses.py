@@ -8,6 +8,8 @@ compared with few templates, mostly with none.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,24 @@ def template_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def telling_words(templates: list[list[str]], least: float) -> list[str]:
+    """Words of which every text with a Dice coefficient of ``least`` to some template has one.
+
+    Such a text has all but a known share of the template's pairs. The longest words that
+    together stand in more pairs than that can't all be absent.
+    """
+    told: set[str] = set()
+    for pairs in templates:
+        absent = len(pairs) * (1 - least / (2 - least))
+        left = set(pairs)
+        for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
+            if len(pairs) - len(left) > absent:
+                break
+            told.add(word)
+            left = {p for p in left if word not in p.split()}
+    return sorted(told)
+
+
 def _pairs(words: Column) -> Column:
     after = F.slice(words, F.lit(2), F.size(words))
     return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), after, lambda a, b: F.concat(a, F.lit(" "), b)))
@@ -42,25 +62,34 @@ def licenses(
     repeat their results.
     """
     known = [(name, template_pairs(body)) for name, body in templates]
-    bounds = [(len(p) * least / (2 - least), len(p) * (2 - least) / least) for _, p in known]
-    own = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).filter("_text is not null")
+    shortest, longest = min(len(p) for _, p in known) * least / (2 - least), max(len(p) for _, p in known) * (2 - least) / least
+    words = telling_words([p for _, p in known], least)
+
+    def may_match(part: str) -> Column:
+        # The one-element array has the text lowered once for all words.
+        return F.exists(F.array(F.lower(part)), lambda t: reduce(or_, [F.contains(t, F.lit(w)) for w in words]))
+
+    own = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).filter(may_match("_text"))
     lines = own.select("_id", F.posexplode(F.split("_text", "\n")).alias("_at", "_part")).withColumn("_at", F.col("_at") + 1)
     whole = own.filter(F.col("_text").contains("\n")).select("_id", F.lit(0).alias("_at"), F.col("_text").alias("_part"))
-    # Words can't be more than half the characters, nor pairs more than the words, so short lines go first.
-    units = lines.union(whole).filter(F.length("_part") > 2 * min(b[0] for b in bounds))
     plain = F.trim(F.regexp_replace(F.lower("_part"), "[^a-z0-9]+", " "))
-    words = units.select("_id", "_at", F.split(plain, " ").alias("_words")).filter(F.size("_words") > min(b[0] for b in bounds))
-    longest = max(b[1] for b in bounds)
-    sets = words.select("_id", "_at", _pairs(F.col("_words")).alias("_pairs")).filter(F.size("_pairs") <= longest)
+    # Exploding one-element arrays keeps later filters from working these columns out a second time.
+    split = lines.filter(may_match("_part")).union(whole).select("_id", "_at", F.explode(F.array(F.split(plain, " "))).alias("_words"))
+    sets = split.filter(F.size("_words") > shortest).select("_id", "_at", F.explode(F.array(_pairs(F.col("_words")))).alias("_pairs"))
     size = F.size("_pairs")
-    scores = [
-        F.when(size.between(low, high), 2.0 * F.size(F.array_intersect("_pairs", F.lit(pairs))) / (size + len(pairs)))
-        for (_, pairs), (low, high) in zip(known, bounds)
-    ]
-    found = [F.when(s >= least, F.struct(s.alias("dice"), F.lit(name).alias("license"))) for s, (name, _) in zip(scores, known)]
-    best = F.array_sort(F.array_compact(F.array(*found)), lambda a, b: F.when(a["dice"] != b["dice"], F.signum(b["dice"] - a["dice"]).cast("int")).when(a["license"] < b["license"], -1).when(a["license"] > b["license"], 1).otherwise(0))
+    candidates = F.filter(
+        F.array(*[F.struct(F.lit(name).alias("license"), F.lit(pairs).alias("pairs")) for name, pairs in known]),
+        lambda t: size.between(F.size(t["pairs"]) * (least / (2 - least)), F.size(t["pairs"]) * ((2 - least) / least)),
+    )
+    scored = F.transform(
+        candidates,
+        lambda t: F.struct(
+            (-2.0 * F.size(F.array_intersect("_pairs", t["pairs"])) / (size + F.size(t["pairs"]))).alias("unlike"), t["license"].alias("license")
+        ),
+    )
     return (
-        sets.withColumn("_best", F.get(best, F.lit(0)))
-        .filter("_best is not null")
-        .select(F.col("_id").alias(id), F.col("_at").alias("line"), "_best.license", "_best.dice")
+        sets.filter(size <= longest)
+        .select("_id", "_at", F.inline(F.array(F.array_min(scored))))
+        .filter(F.col("unlike") <= -least)
+        .select(F.col("_id").alias(id), F.col("_at").alias("line"), "license", (-F.col("unlike")).alias("dice"))
     )

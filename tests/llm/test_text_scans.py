@@ -72,6 +72,19 @@ def test_license_lines(spark):
     assert got == {(0, 2, "MIT"), (1, 1, "Apache-2.0"), (2, 1, "CC-BY-NC-4.0"), (4, 0, "MIT")}
 
 
+def test_a_similar_text_has_a_telling_word():
+    known = [licenses.template_pairs(body) for _, body in licenses.TEMPLATES]
+    words = licenses.telling_words(known, licenses.LEAST_DICE)
+    rng = random.Random(5)
+    for (_, body), pairs in zip(licenses.TEMPLATES, known):
+        for _ in range(200):
+            gone = set(rng.sample(words, rng.randrange(len(words) + 1)))
+            text = " ".join(w for w in body.lower().replace(",", " ").replace(".", " ").split() if not any(g in w for g in gone))
+            own = licenses.template_pairs(text)
+            dice = 2 * len(set(own) & set(pairs)) / max(1, len(own) + len(pairs))
+            assert dice < licenses.LEAST_DICE or any(w in text for w in words)
+
+
 def test_folded_weights_equal_the_kernel():
     rng = np.random.default_rng(1)
     texts = [bytes(rng.choice(list(b"abcd" if i % 2 else b"wxyz"), 50)) for i in range(40)]
