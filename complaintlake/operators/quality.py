@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from complaintlake.functions.text import has_nonspace_text
 from complaintlake.functions.timestamps import normalise_timestamp
 from complaintlake.operators.joins import join_small
+from complaintlake.operators.versions import VersionLog
 from complaintlake.sources.tables import VALUE_FIELDS
 
 MICROS_PER_DAY = 86_400 * 1_000_000
@@ -115,29 +116,30 @@ class ComplaintVersionsTable:
     """Keyed table of complaint versions, one row per complaint id, updated as files land.
 
     Each update merges the newly landed files' records into the stored state with one full
-    outer join on ``complaint_id`` and writes the result as a new version folder; only
-    committed versions (those with Spark's success marker) are read.
+    outer join on ``complaint_id`` and writes the result as a new version; only committed
+    versions are read. An object opened later goes on from the newest one.
     """
 
     def __init__(self, spark, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.version = 0
+        self.log = VersionLog(spark, root)
 
-    def _path(self, v: int) -> str:
-        return f"{self.root}/v={v:08d}"
+    @property
+    def version(self) -> int:
+        return self.log.current()[0]
 
     def state(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._path(self.version)) if self.version else None
+        path = self.log.current()[1]
+        return self.spark.read.parquet(path) if path else None
 
     def update(self, records: DataFrame, files: DataFrame) -> int:
         batch = complaint_versions(records, files)
-        current = self.state()
-        merged = batch if current is None else merge_complaint_versions(current, batch)
-        v = self.version + 1
-        merged.write.mode("errorifexists").parquet(self._path(v))
-        self.version = v
-        return v
+        version, path = self.log.current()
+        merged = merge_complaint_versions(self.spark.read.parquet(path), batch) if path else batch
+        out = self.log.new_path()
+        merged.write.mode("errorifexists").parquet(out)
+        self.log.publish(version + 1, out)
+        return version + 1
 
     def view(self) -> DataFrame:
         return latest_record_view(self.state())

@@ -9,6 +9,8 @@ The day table is small (one row per calendar day); each batch writes it whole in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def start(spark: SparkSession, landing: str, checkpoint: str, out: str, files: D
     accepted = coerce(records.join(plan, "file_name"), contract).where("accepted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # One folder per micro-batch; the newest complete one is the current day table.
-        batch.write.mode("append").parquet(f"{out}/batch={batch_id:012d}")
+        # One file for each attempt at a micro-batch; the newest is the current day table.
+        batch.coalesce(1).write.parquet(f"{out}/batch={batch_id:012d}/attempt={uuid.uuid4()}")
 
     return (
         day_counts(accepted).writeStream.outputMode("complete")
@@ -49,5 +51,7 @@ def run(spark: SparkSession, landing: str, checkpoint: str, files: DataFrame, co
 
 
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
-    batches = spark.read.parquet(out).select("batch").distinct().agg(F.max("batch").alias("b")).first()["b"]
-    return spark.read.parquet(f"{out}/batch={batches:012d}")
+    """The day table of the newest micro-batch, once, however often that batch was repeated."""
+    tables = spark.read.parquet(out)
+    newest = tables.agg(F.max(F.struct("batch", "attempt")).alias("n")).first()["n"]
+    return tables.where((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])).drop("batch", "attempt")
