@@ -1,7 +1,8 @@
 """Documents dealt into shards of nearly equal bytes, with equal texts kept together.
 
-Groups that can't be divided are sorted by size, and each enters the shard with the tightest
-remaining capacity that holds it (best fit decreasing).
+Groups that can't be divided are sorted by size. One that is larger than an even share has a shard to
+itself; each other enters the shard with the tightest remaining capacity that holds it (best fit
+decreasing).
 """
 
 from __future__ import annotations
@@ -41,11 +42,28 @@ def best_fit(sizes: list[tuple[int, str]], capacity: int) -> list[list[str]]:
 
 
 def even_bins(sizes: list[tuple[int, str]], shards: int) -> dict[str, int]:
-    """A shard for each entry, with the smallest capacity tried at which best fit needs no more shards."""
-    total = sum(s for s, _ in sizes)
-    capacity = max([-(-total // shards), *(s for s, _ in sizes)])
-    while len(bins := best_fit(sizes, capacity)) > shards:
+    """A shard for each entry, with none left empty while another could give up an entry.
+
+    An entry over the even share of what is left has a shard to itself. The others are placed with the
+    smallest capacity tried at which best fit needs no more than the remaining shards.
+    """
+    rest = sorted(sizes, key=lambda x: (-x[0], x[1]))
+    total, bins = sum(s for s, _ in rest), []
+    while rest and rest[0][0] * (shards - len(bins)) > total:
+        size, name = rest.pop(0)
+        total -= size
+        bins.append([name])
+    capacity = max([-(-total // (shards - len(bins))), *(s for s, _ in rest[:1])])
+    while len(fitted := best_fit(rest, capacity)) > shards - len(bins):
         capacity += max(1, capacity // 2000)
+    bins += fitted
+    # A few large entries can fit into fewer shards; the fullest that can be divided are then halved.
+    size_of = {name: size for size, name in sizes}
+    while len(bins) < shards and (several := [b for b in bins if len(b) > 1]):
+        fullest = max(several, key=lambda b: sum(size_of[name] for name in b))
+        bins.remove(fullest)
+        halves = even_bins([(size_of[name], name) for name in fullest], 2)
+        bins += [[name for name in fullest if halves[name] == half] for half in (0, 1)]
     return {name: b for b, names in enumerate(bins) for name in names}
 
 

@@ -77,6 +77,21 @@ def test_best_fit_takes_the_tightest_bin():
     assert sharding.even_bins([], 8) == {}
 
 
+@pytest.mark.parametrize("large", [[500_000], [700_000, 200_000], [900_000, 130_000, 120_000]])
+def test_groups_over_a_shard_leave_the_others_even(large):
+    sizes = [(s, f"large {s}") for s in large] + [(1000 + i % 7, str(i)) for i in range(1000)]
+    size_of, filled = {name: s for s, name in sizes}, [0] * 8
+    for name, b in sharding.even_bins(sizes, 8).items():
+        filled[b] += size_of[name]
+    others = sorted(filled)[: 8 - sum(s > 125_000 for s in large)]
+    assert max(others) <= 1.02 * min(others)
+
+
+def test_no_shard_is_empty_while_another_can_be_divided():
+    placed = sharding.even_bins([(100, str(i)) for i in range(9)], 8)
+    assert set(placed.values()) == set(range(8))
+
+
 def test_sequences(spark, folder, token_ids):
     pieces = {}
     for r in jobs.sequences(spark, folder).collect():
