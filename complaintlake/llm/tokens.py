@@ -72,7 +72,8 @@ class WordEncoder:
 
     Such a tokenizer never joins a space to what stands before it, so a text can be cut before every
     space that follows another character than white space. Most words come again and again; their
-    ids are kept, up to a number of words, the earliest first as those are the most frequent.
+    ids are kept, up to a number of words, the earliest first as those are the most frequent. The name
+    of a special token in a text is that token, as the tokenizer has it by default.
     """
 
     def __init__(self, path: str):
@@ -80,7 +81,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known = _Words(self.tokenizer, b" ")
 
     def __call__(self, texts: list[str]) -> list[bytes]:

@@ -1,14 +1,16 @@
 """Near copies, shards, packed sequences, token files and WARC archives against plain Python."""
 
 import os
+import random
 import zlib
 
 import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from complaintlake.llm import jobs, packing, sharding, shingle_join, token_files, warc
+from complaintlake.llm import jobs, packing, sharding, shingle_join, token_files, tokens, warc
 from complaintlake.llm.components import connected_components
 from complaintlake.llm.frames import fresh_folder
 
@@ -28,8 +30,6 @@ def folder(spark, rows, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def token_ids(rows):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in rows}
 
@@ -117,6 +117,17 @@ def test_token_files(spark, folder, token_ids):
     assert {r[0]: tuple(r)[1:] for r in jobs.token_archive(spark, folder).collect()} == want
 
 
+def test_special_tokens_in_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE)
+    tokenizer, encode = Tokenizer.from_file(path), tokens.WordEncoder(path)
+    rng = random.Random(4)
+    parts = ["<|endoftext|>", "<|endoftext|>", "word", "é", "7", ".", ",", " ", "  ", "\n", "\n\n", "\t", "<|", "|>", "'s"]
+    texts = ["a <|endoftext|> b", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert want[0] == [64, 220, 50256, 275]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == want
+
+
 @pytest.mark.parametrize("high", [1, 2, 300, 50_257, 1 << 20, 1 << 32])
 @pytest.mark.parametrize("count", [0, 1, 1023, 1024, 1025, 5000])
 def test_blocks_round_trip(high, count):
