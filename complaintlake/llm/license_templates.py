@@ -1,5 +1,7 @@
 """Public licence texts and the usual one-line notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -52,3 +54,9 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+
+# Licences of several pages, each in a file of its own.
+LONG_TEXTS = tuple(
+    (name, files("complaintlake.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8"))
+    for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0")
+)

@@ -1,6 +1,7 @@
 """Secrets, exact copies, licences, languages and benchmark passages against plain Python."""
 
 import random
+import textwrap
 
 import numpy as np
 import plain
@@ -72,6 +73,25 @@ def test_license_lines(spark):
     assert got == {(0, 2, "MIT"), (1, 1, "Apache-2.0"), (2, 1, "CC-BY-NC-4.0"), (4, 0, "MIT")}
 
 
+def test_licenses_within_lines_and_over_several(spark):
+    mit = textwrap.fill(dict(licenses.TEMPLATES[:1])["MIT"], 70)
+    long = dict(licenses.LONG_TEXTS)
+    code = "\n".join(f"value_{i} = compute({i}, other_{i})" for i in range(200))
+    texts = [
+        "/*\n" + textwrap.indent(mit, " * ") + "\n */\n" + code,
+        'x\n\n  Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file',
+        "Code licensed under the MIT License.",
+        "some words\nThis work is licensed under the GNU General\nPublic License, version 3, and more words",
+        *(f"{code}\n{text}\n{code}" for text in long.values()),
+        code,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.license) for r in licenses.licenses(docs).collect())
+    firsts = [(4 + i, 201 + len(t) - len(t.lstrip("\n")), name) for i, (name, t) in enumerate(long.items())]
+    assert got[:4] == [(0, 2, "MIT"), (1, 3, "Apache-2.0"), (2, 1, "MIT"), (3, 2, "GPL-3.0-only")]
+    assert set(firsts) <= set(got) and {(i, name) for i, _, name in got[4:]} == {(i, name) for i, _, name in firsts}
+
+
 def test_a_similar_text_has_a_telling_word():
     known = [licenses.template_pairs(body) for _, body in licenses.TEMPLATES]
     words = licenses.telling_words(known, licenses.LEAST_DICE)
