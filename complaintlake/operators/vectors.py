@@ -6,6 +6,9 @@ checked, each block is broadcast, and every index partition computes its own top
 with NumPy inside ``mapInPandas``. Only ``k`` candidates per query and partition leave a task;
 a final window per query, bounded by ``k`` times the partition count, picks the winners.
 Ties are broken by the candidate's id columns, so results do not depend on partitioning.
+
+In a nearest-neighbour graph every vector is a query, so the vectors are written in blocks and the
+executors score each pair of blocks; none passes through the driver.
 """
 
 from __future__ import annotations
@@ -14,11 +17,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlake.functions.chunking import DEFAULT_OVERLAP, DEFAULT_SIZE, window_starts
 from complaintlake.functions.hashing_encoder import DEFAULT_DIM, hashed_embedding, token_buckets
+from complaintlake.session import shared_dir
 
 CHUNK_META = ["feedback_id", "created_at", "company", "product", "issue"]
 INDEX_COLUMNS = [
@@ -27,6 +32,8 @@ INDEX_COLUMNS = [
 ]
 # Rows of one broadcast query block (4,096 x 384 doubles is about 12 MB).
 QUERY_BLOCK_ROWS = 4_096
+# Vectors in one block of a nearest-neighbour graph (2,048 x 384 doubles is about 6 MB).
+GRAPH_BLOCK_ROWS = 2_048
 
 
 def narrative_chunks(source: DataFrame, size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP) -> DataFrame:
@@ -250,21 +257,64 @@ def nonzero(df: DataFrame) -> DataFrame:
     return df.where(F.exists("embedding", lambda x: x != 0))
 
 
+def _block_topk_fn(id_cols: list[str], exclude: str, k: int):
+    """mapInArrow body: for each pair of blocks, the best ``k`` vectors of the second per vector of the first."""
+
+    def matrix(block: pa.StructArray) -> np.ndarray:
+        return block.field("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(block), -1)
+
+    def run(batches):
+        for batch in batches:
+            for number, left, right in zip(*(batch.column(c) for c in ("_block", "_queries", "_candidates"))):
+                queries, candidates = left.values, right.values
+                scores = matrix(queries) @ matrix(candidates).T
+                both = pa.concat_arrays([queries.field(exclude), candidates.field(exclude)])
+                codes = both.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+                scores[codes[: len(queries), None] == codes[None, len(queries) :]] = -np.inf
+                q, c = _slab_topk(scores, k)
+                columns = [pa.array(np.full(len(q), number.as_py())), pa.array(q), pa.array(scores[q, c])]
+                columns += [queries.field(n).take(pa.array(q)) for n in id_cols]
+                columns += [candidates.field(n).take(pa.array(c)) for n in id_cols]
+                names = ["_block", "_row", "score", *id_cols, *(f"neighbour_{n}" for n in id_cols)]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return run
+
+
+def knn_graph(vecs: DataFrame, id_cols: list[str], exclude: str, k: int, block_rows: int = GRAPH_BLOCK_ROWS) -> DataFrame:
+    """The ``k`` best other vectors by inner product for every row of ``vecs`` (``id_cols``, ``embedding``).
+
+    Pairs with equal ``exclude`` columns are left out. Ties go to the smaller candidate ids. Output:
+    the ids, rank (1-based), the neighbour's ids with the prefix ``neighbour_``, and score.
+    """
+    shared_dir(vecs.sparkSession)
+    vecs = vecs.select(*id_cols, "embedding").checkpoint()
+    n_blocks = max(1, math.ceil(vecs.count() / block_rows))
+    # Dealt by row number, so rows that repeat an id do not gather in one block.
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).alias("_block")
+    blocks = (
+        vecs.select(number, F.struct(*id_cols, "embedding").alias("_vector"))
+        .groupBy("_block")
+        .agg(F.array_sort(F.collect_list("_vector")).alias("_queries"))
+        .checkpoint()
+    )
+    # The hint has executors read the pairs from the stored blocks; neither side is broadcast or shuffled.
+    pairs = blocks.hint("shuffle_replicate_nl").crossJoin(blocks.select(F.col("_queries").alias("_candidates")))
+    kind = {c: vecs.schema[c].dataType.simpleString() for c in id_cols}
+    schema = ", ".join(
+        ["_block bigint", "_row bigint", "score double", *(f"{c} {t}" for c, t in kind.items()), *(f"neighbour_{c} {t}" for c, t in kind.items())]
+    )
+    hits = pairs.mapInArrow(_block_topk_fn(id_cols, exclude, k), schema)
+    neighbour = [f"neighbour_{c}" for c in id_cols]
+    w = Window.partitionBy("_block", "_row").orderBy(F.desc("score"), *neighbour)
+    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(*id_cols, "rank", *neighbour, "score")
+
+
 def narrative_knn_graph(spark: SparkSession, index: DataFrame, k: int = 5) -> DataFrame:
     """Top-k chunks of other documents for every chunk with a non-zero vector."""
     vecs = nonzero(index.select("doc_id", "chunk_id", "embedding"))
-    queries = vecs.select(
-        F.col("doc_id").alias("q_doc_id"), F.col("chunk_id").alias("q_chunk_id"), "embedding", F.lit(k).alias("k")
-    )
-    hits = exact_topk(spark, queries, vecs, ["q_doc_id", "q_chunk_id"], ["doc_id", "chunk_id"], exclude=("q_doc_id", "doc_id"))
-    return hits.select(
-        F.col("q_doc_id").alias("doc_id"),
-        F.col("q_chunk_id").alias("chunk_id"),
-        "rank",
-        F.col("doc_id").alias("neighbour_doc_id"),
-        F.col("chunk_id").alias("neighbour_chunk_id"),
-        "score",
-    )
+    return knn_graph(vecs, ["doc_id", "chunk_id"], "doc_id", k)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -280,6 +330,4 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def embedding_knn_graph(spark: SparkSession, embeddings: DataFrame, k: int = 10) -> DataFrame:
     vecs = usable_vectors(embeddings).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    queries = vecs.select(F.col("vec_id").alias("q_vec_id"), "embedding", F.lit(k).alias("k"))
-    hits = exact_topk(spark, queries, vecs, ["q_vec_id"], ["vec_id"], exclude=("q_vec_id", "vec_id"))
-    return hits.select(F.col("q_vec_id").alias("vec_id"), "rank", F.col("vec_id").alias("neighbour_id"), "score")
+    return knn_graph(vecs, ["vec_id"], "vec_id", k).withColumnRenamed("neighbour_vec_id", "neighbour_id")

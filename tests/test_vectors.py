@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from complaintlake.operators.vectors import exact_topk
+from complaintlake.operators.vectors import exact_topk, knn_graph
 
 
 def brute(qv, cv, cids, k, exclude=None):
@@ -42,3 +42,21 @@ def test_exact_topk_excludes_self(spark):
     for i in range(50):
         hits = sorted([r for r in got if r["q"] == i], key=lambda r: r["rank"])
         assert [(r["vec_id"], round(r["score"], 9)) for r in hits] == want[i]
+
+
+def test_knn_graph_keeps_vectors_on_the_executors(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    mat = rng.integers(-3, 4, (90, 4)).astype(float)  # small whole numbers give many ties
+    vecs = spark.createDataFrame([(i, i // 2, v.tolist()) for i, v in enumerate(mat)], "id long, pair long, embedding array<double>")
+
+    def fetched(self):
+        raise AssertionError("vectors fetched to the driver")
+
+    monkeypatch.setattr(type(vecs), "toPandas", fetched)
+    got = {}
+    for r in knn_graph(vecs, ["pair", "id"], "pair", 5, block_rows=20).collect():
+        got.setdefault(r["id"], {})[r["rank"]] = (r["neighbour_id"], r["score"])
+    scores = mat @ mat.T
+    for i in range(90):
+        best = sorted((j for j in range(90) if j // 2 != i // 2), key=lambda j: (-scores[i, j], j))[:5]
+        assert got[i] == {rank: (j, scores[i, j]) for rank, j in enumerate(best, 1)}
