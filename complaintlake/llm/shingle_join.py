@@ -88,7 +88,7 @@ def _forest(n: int, found: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarra
     for a, b in found:
         while (root[a] != root[b]).any():
             low = np.minimum(root[a], root[b])
-            for x in (root[a], root[b], a, b):
+            for x in (root[a], root[b]):  # members follow their root, so earlier links hold
                 np.minimum.at(root, x, low)
             while (root[root] != root).any():
                 root = root[root]

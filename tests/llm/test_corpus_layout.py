@@ -50,6 +50,11 @@ def test_near_copies_in_blocks(spark, rows, monkeypatch):
     assert got == plain.components(rows)
 
 
+def test_later_pairs_keep_earlier_links():
+    batches = [([2, 2], [3, 4]), ([3, 4], [1, 0])]
+    assert shingle_join._forest(6, ((np.array(a), np.array(b)) for a, b in batches)).tolist() == [0, 0, 0, 0, 0, 5]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 200), (200, 100), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
