@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from complaintlake.llm import (
     decontamination,
     exact_dedup,
+    filter_audit,
     language_id,
     packing,
     secret_scan,
@@ -17,7 +18,7 @@ from complaintlake.llm import (
     warc,
 )
 from complaintlake.llm import licenses as license_scan
-from complaintlake.llm.frames import fresh_folder, whole_text
+from complaintlake.llm.frames import fresh_folder, settled, whole_text
 
 BASE_RULES = ("assign", "access", "hex")
 
@@ -114,3 +115,17 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.similar_documents(_table(spark, root, "documents"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and how much good or toxic text goes."""
+    checks = filter_audit.text_failures()
+    # Texts are read once; what follows needs only a few bytes of each document.
+    docs = settled(
+        _table(spark, root, "documents").select("doc_id", "source", F.sha2(whole_text(), 256).alias("digest"), *[c.alias(k) for k, c in checks.items()])
+    )
+    labels = _table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    checked = filter_audit.with_later_copies(docs, "digest").join(labels, "doc_id", "left")
+    filters = dict(zip("ABCDE", [F.col(k) for k in (*checks, "later_copy")]))
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.interactions(checked, filters, "source", losses)
