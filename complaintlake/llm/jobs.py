@@ -11,6 +11,7 @@ from complaintlake.llm import (
     filter_audit,
     language_id,
     packing,
+    repeats,
     secret_scan,
     sharding,
     shingle_join,
@@ -129,3 +130,15 @@ def filter_orders(spark: SparkSession, root: str) -> DataFrame:
     filters = dict(zip("ABCDE", [F.col(k) for k in (*checks, "later_copy")]))
     losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
     return filter_audit.interactions(checked, filters, "source", losses)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages of 400 bytes that stand in several places."""
+    cut = repeats.without_repeats(_table(spark, root, "documents"), keep_first=False)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
