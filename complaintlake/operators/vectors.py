@@ -86,8 +86,9 @@ def hashed_chunk_vectors(chunks: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame
 
 def build_index(chunks: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Chunk metadata, newest-first position and vector, one row per chunk."""
-    embedded = chunks.withColumn("embedding", hashed_embedding("chunk_text", dim)).drop("chunk_text")
-    return with_positions(embedded, newest_first_order()).select(*INDEX_COLUMNS)
+    # A range sort reads its input twice, so chunks are numbered before they are embedded.
+    numbered = with_positions(chunks, newest_first_order())
+    return numbered.withColumn("embedding", hashed_embedding("chunk_text", dim)).select(*INDEX_COLUMNS)
 
 
 def check_one_dimension(index: DataFrame) -> int | None:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from complaintlake.operators import audit, clusters, gold, index_store, loads, quality, records, silver, sketches
 from complaintlake.operators import bronze as bronze_ops
 from complaintlake.operators import snapshots, vectors
+from complaintlake.operators.embedding import embed_chunks, embed_column
+from complaintlake.operators.passages import PassageIndex
+from complaintlake.operators.piece_encoder import piece_encoder
 from complaintlake.session import shared_dir
 from complaintlake.streaming import daily_counts as daily_stream
 from complaintlake.streaming import silver_upsert as silver_stream
@@ -336,6 +339,22 @@ def hashed_chunk_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.hashed_chunk_vectors(vectors.narrative_chunks(Pipeline(spark, root).rag_source))
 
 
+def narrative_chunk_embedding(spark: SparkSession, root: str) -> DataFrame:
+    """Unit vectors of all narrative chunks from the pretrained piece encoder."""
+    encoder = piece_encoder(Tables(spark, root).encoder_pieces)
+    return embed_chunks(vectors.narrative_chunks(Pipeline(spark, root).rag_source), encoder)
+
+
+def retrieval_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The best complaints and a passage of each for every search request, from an index stored first."""
+    t = Tables(spark, root)
+    encoder = piece_encoder(t.encoder_pieces)
+    embed = lambda text: embed_column(text, encoder)
+    index = PassageIndex(spark, _store_root(spark, "passages"))
+    index.build(vectors.narrative_chunks(Pipeline(spark, root).rag_source), embed)
+    return index.search(t.requests, embed)
+
+
 def build_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild the whole index as the new current build under ``out``, check one dimension and
     read it back."""

@@ -3,7 +3,8 @@
 ``complaint_records`` holds one row per CSV record of one landed file with every field still
 text as written; ``feed_files`` describes each file (header, separator, byte-order mark);
 ``load_runs`` is the load audit history; ``field_contracts`` the header-mapped contracts;
-``search_requests`` the free-text questions put to the vector index.
+``search_requests`` the free-text questions put to the vector index; ``encoder_pieces`` the word pieces
+and vectors of the pretrained sentence encoder.
 """
 
 from __future__ import annotations
@@ -63,6 +64,10 @@ def search_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_requests")
 
 
+def encoder_pieces(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "encoder_pieces")
+
+
 def embeddings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "embeddings")
 
@@ -94,6 +99,10 @@ class Tables:
     def requests(self) -> DataFrame:
         return search_requests(self.spark, self.root)
 
+    @property
+    def encoder_pieces(self) -> DataFrame:
+        return encoder_pieces(self.spark, self.root)
+
     @property
     def embeddings(self) -> DataFrame:
         return embeddings(self.spark, self.root)
