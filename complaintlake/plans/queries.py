@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlake.operators import audit, clusters, gold, index_store, loads, quality, records, silver, sketches
+from complaintlake.functions.hashing_encoder import hashed_embedding
+from complaintlake.operators import audit, clusters, consent, gold, index_store, loads, monthly, quality, records, silver, sketches
 from complaintlake.operators import bronze as bronze_ops
 from complaintlake.operators import snapshots, vectors
 from complaintlake.operators.embedding import embed_chunks, embed_column
@@ -283,6 +284,36 @@ def silver_split_latest_load(spark: SparkSession, root: str) -> DataFrame:
     return store.table(silver.TEXTUAL)
 
 
+def silver_partitioned_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the latest successful load into silver tables stored by month; only its months are rewritten."""
+    t = Tables(spark, root)
+    latest = loads.latest_successful_load(t.loads).select("load_id")
+    before = Pipeline(spark, root, loads=t.loads.join(latest, "load_id", "left_anti"))
+    tables = monthly.MonthlyTables(spark, _store_root(spark, "silver-months"), monthly.SILVER)
+    monthly.store_tables(tables, {"textual": before.silver_textual, "nontextual": before.silver_nontextual})
+    chosen = t.loads.join(latest, "load_id", "left_semi")
+    rewritten = monthly.merge_load(tables, Pipeline(spark, root, loads=chosen).silver_detail, chosen)
+    sides = [
+        tables.read(name).withColumns({"side": F.lit(name), "rewritten": monthly.month_of().isin(sorted(months))})
+        for name, months in rewritten.items()
+    ]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    month = F.trunc("created_at", "month").alias("month")
+    return both.select("side", month, *silver.BOTH_COLUMNS[1:-4], "synthetic_summary", "first_seen_at", "last_seen_at", "load_id", "rewritten")
+
+
+def narrative_consent_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Remove narratives without consent from the stored silver table and vector index."""
+    t = Tables(spark, root)
+    p = Pipeline(spark, root)
+    tables = monthly.MonthlyTables(spark, _store_root(spark, "consent"), consent.SCHEMAS)
+    monthly.store_tables(tables, {"textual": p.silver_textual})
+    chunks = vectors.narrative_chunks(silver.rag_source(tables.read("textual")))
+    embedded = chunks.withColumn("embedding", hashed_embedding("chunk_text")).drop("chunk_text")
+    monthly.store_tables(tables, {consent.VECTORS: embedded})
+    return consent.purge_unconsented(tables, consent.latest_consent(t.records, t.files))
+
+
 def _ordered_success(t: Tables) -> list:
     return (
         t.loads.where(F.col("status") == loads.SUCCESS)

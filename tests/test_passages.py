@@ -46,7 +46,7 @@ def test_search_embeds_only_questions(spark, tmp_path):
     embed = lambda text: embed_column(text, lambda: Noting(names, weights))
     rows = [("b", 0, "1", "fee"), ("b", 1, "1", "fees"), ("a", 0, None, "fee fee"), ("c", 0, "3", "charge fee"), ("d", 0, "4", "--"), ("e", 0, "5", "7")]
     chunks = spark.createDataFrame(rows, "doc_id string, chunk_id int, feedback_id string, chunk_text string").repartition(3)
-    index = PassageIndex(spark, f"{shared_dir(spark)}/{tmp_path.name}")
+    index = PassageIndex(spark, str(tmp_path / "index"))
     index.build(chunks, embed)
     assert sorted(log.read_text().splitlines()) == sorted(r[3] for r in rows)
     log.write_text("")
