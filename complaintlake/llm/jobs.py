@@ -99,7 +99,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "warc")
     warc.write_archive(_table(spark, root, "pages"), folder)
     page = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) as bigint)")
-    return warc.read_archive(spark, folder).select(
+    return warc.read_archive(spark, folder, payloads=False).select(
         page("record_id").alias("page_id"),
         F.coalesce("payload_bytes", "stated_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "stated_digest").alias("payload_digest"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from complaintlake.llm.frames import fresh_folder, settled, whole_text
+from complaintlake.llm.frames import settled, whole_text
 
 MAGIC = "WARC/1.0\r\n"
 LINE = "\r\n"
@@ -19,6 +19,8 @@ GAP = "\r\n\r\n"
 # Shorter payloads are stored each time, as a reference would take more room.
 LEAST_SHARED_BYTES = 100
 RECORDS_IN_FILE = 20_000
+# 2**27 bits, 16 MB, tell which payloads may repeat. Two payloads on one bit only cost a needless join.
+BITMAP_BITS = 1 << 27
 
 
 def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -38,7 +40,17 @@ def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str =
         .filter("_times > 1")
         .select("_digest", "_first")
     )
-    records = named.join(firsts, "_digest", "left").withColumn("_again", F.coalesce(F.col("_first") != F.col("_id"), F.lit(False)))
+    firsts = settled(firsts)
+    # Only pages whose payload may repeat are joined; the others are written as they are scanned.
+    bit = F.pmod(F.xxhash64("_digest"), F.lit(BITMAP_BITS))
+    bits = firsts.select(bit.alias("_bit")).groupBy(F.expr("_bit div 32768").alias("_bucket")).agg(F.expr("bitmap_construct_agg(_bit % 32768)").alias("_bits"))
+    marked = named.withColumn("_bit", bit).join(F.broadcast(bits), F.expr("_bit div 32768") == F.col("_bucket"), "left")
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit % 32768 div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    may_repeat = F.coalesce(byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0, F.lit(False))
+    marked = marked.withColumn("_shared", may_repeat).drop("_bit", "_bucket", "_bits")
+    once = marked.filter("not _shared").withColumn("_first", F.lit(None).cast(firsts.schema["_first"].dataType))
+    records = once.unionByName(marked.filter("_shared").join(firsts, "_digest", "left"))
+    records = records.withColumn("_again", F.coalesce(F.col("_first") != F.col("_id"), F.lit(False)))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), F.col("_bytes"), F.lit(GAP)
     )
@@ -110,35 +122,51 @@ def _reached(runs: DataFrame) -> DataFrame:
     return chain.filter("reached").select("file", "begin")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def _texts(pieces: DataFrame, known: DataFrame, places: DataFrame) -> DataFrame:
+    """The text of each of ``places`` (``file``, ``hash``, ``size`` and others), scanned anew.
+
+    Pieces are found by their content, so it doesn't matter how the scan cuts the files. Where several
+    pieces of a file are equal, one stands for all.
+    """
+    same = ["file", "hash", "size"]
+    copies = known.groupBy(*same).agg(F.count(F.lit(1)).alias("_copies"))
+    asked = places.groupBy(*same).agg(F.collect_list(F.struct(*[c for c in places.columns if c not in same])).alias("_at"))
+    found = pieces.join(settled(asked.join(copies, same)), same)
+    found = found.filter("_copies = 1").unionByName(found.filter("_copies > 1").dropDuplicates(same))
+    return found.select("file", "value", F.explode("_at").alias("_at")).select("file", "value", "_at.*")
+
+
+def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The records of the uncompressed WARC files in ``folder``.
 
     Returns ``file``, ``offset``, ``record_id``, ``record_type``, ``target``, ``refers_to``,
-    ``stated_digest``, ``stated_bytes``, ``payload`` (binary) and its ``payload_digest`` and
-    ``payload_bytes`` (these three are null for a revisit, which stores no payload). A file that breaks
-    off gives the records before the break. The files are scanned again for the payloads, so neither
-    they nor the session's settings for splitting files may change before the result is read.
+    ``stated_digest``, ``stated_bytes``, ``payload`` (binary; left out unless ``payloads``) and its
+    ``payload_digest`` and ``payload_bytes`` (these three are null for a revisit, which stores no
+    payload). A file that breaks off gives the records before the break. Payloads are read in a second
+    scan; the files may not change before the result is read.
     """
     scan = spark.read.option("lineSep", MAGIC).text(folder)
-    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part")]
-    pieces = scan.select(*place, F.monotonically_increasing_id().alias("n"), "value")
-
     # Before the first magic of a file stands an empty piece; each other piece follows a magic.
-    sizes = (F.octet_length("value") + len(MAGIC)).cast("long")
-    head = F.substring_index("value", GAP, 1)
-    parsed = pieces.select("file", "part", "n", sizes.alias("size"), head.alias("head"))
-    length = F.expr(f"try_cast({CONTENT_LENGTH} as bigint)")
-    parsed = parsed.select("file", "part", "n", "size", (F.octet_length("head") + len(MAGIC) + 2 * len(GAP) + length).alias("length"))
+    content = {"size": (F.octet_length("value") + len(MAGIC)).cast("long"), "hash": F.xxhash64("value")}
+    file = F.col("_metadata.file_path").alias("file")
+    pieces = scan.select(file, "value").withColumns(content)
+    placed = scan.select(file, F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("n"), "value")
+    head = placed.withColumns(content).withColumn("head", F.substring_index("value", GAP, 1))
+    length = F.octet_length("head") + len(MAGIC) + 2 * len(GAP) + F.expr(f"try_cast({CONTENT_LENGTH} as bigint)")
+    # Offsets and fields come from one scan, stored without the payloads.
+    known = settled(_parsed(head.withColumn("length", length)).drop("payload"))
+
     in_part = Window.partitionBy("file", "part").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parsed.groupBy("file", "part").agg(F.sum("size").alias("_size"))
+    parts = known.groupBy("file", "part").agg(F.sum("size").alias("_size"))
     in_file = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("file", "part", (F.coalesce(F.sum("_size").over(in_file), F.lit(0)) - len(MAGIC)).alias("_before"))
     candidates = (
-        parsed.withColumn("_at", F.coalesce(F.sum("size").over(in_part), F.lit(0)))
+        known.select("file", "part", "n", "size", "hash", "length")
+        .withColumn("_at", F.coalesce(F.sum("size").over(in_part), F.lit(0)))
         .join(parts, ["file", "part"])
         .withColumn("begin", F.col("_before") + F.col("_at"))
         .filter("begin >= 0")
-        .select("file", "part", "n", "begin", "size", (F.col("begin") + F.col("length")).alias("next"))
+        .select("file", "part", "n", "begin", "size", "hash", (F.col("begin") + F.col("length")).alias("next"))
     )
     # A run is a row of candidates of one part in which each is the successor of the one before.
     ordered = Window.partitionBy("file", "part").orderBy("begin")
@@ -149,23 +177,27 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     targets = runs.select("file", F.col("end").alias("begin")).union(runs.select("file", F.lit(0).alias("begin"))).distinct()
     entries = _reached(runs.join(targets, ["file", "begin"], "left_semi").select("file", "begin", "end"))
     entered = runs.join(entries, ["file", "begin"]).groupBy("file", "part", "run").agg(F.min("begin").alias("_from"))
-    records = settled(runs.join(entered, ["file", "part", "run"]).filter("begin >= _from and next is not null").drop("_from", "run", "end", "part"))
-
-    # A record whose payload holds the magic stands in several pieces, which are put together again.
-    whole = records.filter("next <= begin + size").select("n", "file", "begin")
-    broken = records.filter("next > begin + size").select("file", F.col("begin").alias("_begin"), F.col("next").alias("_next"))
-    parts_of = runs.select("file", "begin", "n").join(broken, "file").filter("begin >= _begin and begin < _next")
-    # Read from files, the list has a known size, and Spark moves no payloads while it is small.
-    list_at = fresh_folder(spark, "warc-parts")
-    parts_of.write.parquet(list_at)
-    parts_of = spark.read.parquet(list_at)
+    is_record = F.coalesce((F.col("begin") >= F.col("_from")) & F.col("next").isNotNull(), F.lit(False))
+    marked = runs.join(entered, ["file", "part", "run"], "left").withColumn("_record", is_record)
+
+    # A record whose payload holds the magic stands in several pieces: those up to the next record.
+    latest = F.last(F.when(F.col("_record"), F.struct("begin", "next", "size")), ignorenulls=True)
+    up_to_here = Window.partitionBy("file").orderBy("begin").rowsBetween(Window.unboundedPreceding, 0)
+    inside = marked.withColumn("_of", latest.over(up_to_here)).filter("begin < _of.next").select(
+        "file", "hash", "size", "n", "begin", F.col("_of.begin").alias("offset"), (F.col("_of.next") > F.col("_of.begin") + F.col("_of.size")).alias("_broken")
+    )
+    inside = settled(inside)
+    whole, broken = inside.filter("not _broken"), inside.filter("_broken").drop("_broken", "n")
+    if payloads:
+        found = _parsed(_texts(pieces, known, whole.select("file", "hash", "size", "offset")))
+    else:
+        found = known.drop("part", "size", "hash", "length").join(whole.select("n", "offset"), "n").drop("n")
+    if broken.isEmpty():
+        return found
     joined = (
-        pieces.select("n", "value")
-        .join(parts_of.select("n", "file", "begin", "_begin"), "n")
-        .groupBy("file", "_begin")
+        _texts(pieces, known, broken)
+        .groupBy("file", "offset")
         .agg(F.array_sort(F.collect_list(F.struct("begin", "value"))).alias("_all"))
-        .select("file", F.col("_begin").alias("begin"), F.array_join("_all.value", MAGIC).alias("value"))
+        .select("file", "offset", F.array_join("_all.value", MAGIC).alias("value"))
     )
-    # Payloads are parsed before the join, so those that nobody asks for aren't moved.
-    found = _parsed(pieces.select("n", "value")).join(whole, "n").drop("n")
-    return found.unionByName(_parsed(joined)).withColumnRenamed("begin", "offset")
+    return found.unionByName(_parsed(joined).select(*found.columns))

@@ -1,5 +1,6 @@
 """Near copies, shards, packed sequences, token files and WARC archives against plain Python."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -152,8 +153,6 @@ def test_pages_come_back_from_archives(spark, tmp_path, monkeypatch):
     pages = [(i, "http://a/\r\nb" if i % 2 else None, h) for i, h in enumerate(html)]
     spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
     monkeypatch.setattr(warc, "RECORDS_IN_FILE", 9)
-    import hashlib
-
     first, want = {}, {}
     for i, h in enumerate(html):
         data = (h or "").encode()
@@ -174,3 +173,20 @@ def test_archive_that_breaks_off(spark):
     records = ["WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nhi", "WARC/1.0\r\nWARC-Type: response\r\nno length"]
     spark.createDataFrame([(r,) for r in records], "value string").coalesce(1).write.option("lineSep", "\r\n\r\n").text(folder)
     assert warc.read_archive(spark, folder).count() == 1
+
+
+@pytest.mark.parametrize("payloads", [True, False])
+def test_records_found_when_files_are_cut_anew(spark, payloads):
+    # Invented pages; one holds what looks like a record, and two rows are the same.
+    pages = [(i, f"http://x/{i}", f"<p>{i}</p>" * 50) for i in range(3000)]
+    pages += [(3000, None, f"{warc.MAGIC}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n{warc.MAGIC}"), pages[7]]
+    folder = fresh_folder(spark, "warc")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), folder)
+    records = warc.read_archive(spark, folder, payloads)
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(setting, "40")
+    try:
+        got = sorted((int(r.record_id.rsplit(":")[-1]), r.payload_digest, bytes(r.payload) if payloads else None) for r in records.collect())
+    finally:
+        spark.conf.unset(setting)
+    assert got == sorted((i, hashlib.sha256(t.encode()).hexdigest(), t.encode() if payloads else None) for i, _, t in pages)
