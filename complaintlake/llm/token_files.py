@@ -29,7 +29,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
 ESCAPE = (1 << 20) - 1
 FRAMES_IN_FILE = 16
-FRAME_CHARS = 1 << 20
+FRAME_CHARS = 1 << 21
 # Ends each frame in a file; the frame's own length says where it is.
 SEPARATOR = "\n"
 
@@ -41,14 +41,20 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     escaped = ids >= ESCAPE
     escapes = np.add.reduceat(escaped, np.arange(0, len(ids), BLOCK), dtype=np.int64) if blocks else np.zeros(0, np.int64)
     grid = np.zeros((blocks, BLOCK + int(COUNTS[0])), np.uint64)
-    grid[:, :BLOCK].flat[: len(ids)] = values  # what follows the last id is zero and fits any width
+    full = len(ids) // BLOCK
+    grid[:full, :BLOCK] = values[: full * BLOCK].reshape(full, BLOCK)
+    grid[full:, : len(ids) - full * BLOCK] = values[full * BLOCK :]  # what follows is zero and fits any width
     width = np.frexp(grid.astype(np.float32))[1].astype(np.uint8)  # bits of each value; exact up to 24
-    # The densest selector whose ids all fit, at every position.
+    # The densest selector whose ids all fit, at every position. The widest of ever more ids in a row comes
+    # from the widest of fewer.
     choice = np.full((blocks, BLOCK), len(COUNTS) - 1, np.uint8)
-    wide = np.zeros((blocks, grid.shape[1] + 1), np.int16)
-    for s in range(len(COUNTS) - 2, -1, -1):
-        np.cumsum(width > BITS[s], axis=1, out=wide[:, 1:])
-        choice[wide[:, COUNTS[s] : COUNTS[s] + BLOCK] == wide[:, :BLOCK]] = s
+    widest, many = width, 1
+    for s in range(len(COUNTS) - 1, -1, -1):
+        while many < COUNTS[s]:
+            more = min(many, int(COUNTS[s]) - many)
+            widest = np.maximum(widest[:, :-more], widest[:, more:])
+            many += more
+        np.copyto(choice, np.uint8(s), where=widest[:, :BLOCK] <= BITS[s])
     sizes = np.full(blocks, BLOCK)
     if blocks:
         sizes[-1] = len(ids) - BLOCK * (blocks - 1)
@@ -62,9 +68,7 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         live = live[at[live] < sizes[live]]
     if not rows:
         return np.zeros(0, "<u8"), np.zeros(0, "<u4"), used, escapes
-    row, start = np.concatenate(rows), np.concatenate(starts)
-    order = np.lexsort((start, row))
-    row, start = row[order], start[order]
+    row, start = np.divmod(np.sort(np.concatenate(rows) * BLOCK + np.concatenate(starts)), BLOCK)
     selector = choice[row, start]
     words = selector.astype(np.uint64) << np.uint64(60)
     for s in np.unique(selector):

@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -90,7 +90,10 @@ class WordEncoder:
         try:
             for words in (t.split(" ") for t in texts):
                 ids = [self.known.after_line[words[0]], *map(self.known.__getitem__, islice(words, 1, None))]
-                out.append(b"".join(encode_all(self.tokenizer, _cut(words)) if None in ids else ids))
+                try:
+                    out.append(b"".join(ids))
+                except TypeError:  # one of them is None
+                    out.append(b"".join(encode_all(self.tokenizer, _cut(words))))
         finally:
             gc.enable()
         for known in (self.known, self.known.after_line):
