@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # One changed character in so many is forgiven.
 CHARS_PER_ERROR = 18
-# Items shorter than this say too little to tell a leak from chance.
+# Shorter items must stand there unchanged and as whole words, since they are soon found by chance.
 LEAST_CHARS = 30
 # Characters of items that are sent to every task at once; more items take more passes.
 BLOCK_CHARS = 4_000_000
@@ -60,7 +60,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
-        self.items = [(i, t, len(t) // CHARS_PER_ERROR) for i, t in items]
+        self.items = [(i, t, len(t) // CHARS_PER_ERROR if len(t) >= LEAST_CHARS else 0) for i, t in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, errors) in enumerate(self.items):
             for at, piece in pieces(text, errors):
@@ -81,6 +81,8 @@ class ItemIndex:
                 if n in found and found[n][0] == 0 or tried.get(n) == start:
                     continue  # the next piece of the same match
                 tried[n] = start
+                if len(item) < LEAST_CHARS and (text[max(0, start - 1) : start].isalnum() or text[last + 1 : last + 2].isalnum()):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[n] = (0, start, start + len(item))
                     continue
@@ -98,7 +100,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.toLocalIterator():
         text = normalised(row["_text"])
-        if len(text) >= LEAST_CHARS:
+        if text:
             block.append((row["_item"], text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -120,8 +122,8 @@ def leaks(
 
     Returns ``id``, ``item``, ``distance`` (characters that differ), and ``start`` and ``end`` of the
     passage in the document's text in lower case with single spaces. Clean documents have no row. Null
-    and empty texts match nothing, nor do items under LEAST_CHARS characters. Repeated rows of either
-    side repeat their results.
+    and empty texts match nothing. Items under LEAST_CHARS characters must stand there unchanged, as whole
+    words. Repeated rows of either side repeat their results.
     """
     schema = f"`{id}` {docs.schema[id].dataType.simpleString()}, `{item}` {benchmark.schema[item].dataType.simpleString()}, distance int, start bigint, `end` bigint"
     texts = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).filter("_text is not null")

@@ -86,11 +86,12 @@ def _presence_bits(texts: pa.Array) -> pa.Array:
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", sample: int = SAMPLE) -> LanguageModel | None:
     """A model from about ``sample`` rows of ``labelled``, as many of each language; None without any.
 
-    Rows are chosen by a hash of their text, so the choice doesn't depend on their order. What
+    Rows are chosen by a hash of their text, so neither their order nor their number of copies matters. What
     reaches the driver is a fixed number of bits for each. Null labels and null texts are left out.
     """
     rows = labelled.select(F.col(text).alias("_text"), F.col(label).alias("_label")).filter("_text is not null and _label is not null")
-    sizes = {r["_label"]: r["count"] for r in rows.groupBy("_label").count().collect()}
+    texts = rows.groupBy("_label").agg(F.count_distinct(F.xxhash64("_text")).alias("count"))
+    sizes = {r["_label"]: r["count"] for r in texts.collect()}
     if not sizes:
         return None
     each = max(1, sample // len(sizes))

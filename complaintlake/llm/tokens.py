@@ -39,13 +39,16 @@ class _Words(dict):
 
     def __init__(self, tokenizer, lead: bytes):
         self.tokenizer, self.tokens_of, self.letters = tokenizer, tokenizer.model.tokenize, _byte_letters()
-        self.lead = lead
+        self.lead, self.shown_lead = lead, lead.decode().translate(self.letters)
         self.marks = {m: encode_all(tokenizer, [m])[0] for m in ".,\n"}
         self.after_line = _Words(tokenizer, b"") if lead else self
 
     def __missing__(self, word: str) -> bytes | None:
         if word.isalpha():  # one unit for the tokenizer, so its merges can be asked for directly
-            shown = (self.lead + word.encode()).decode("latin-1").translate(self.letters)
+            if word.isascii():  # these letters stand for themselves
+                shown = self.shown_lead + word
+            else:
+                shown = (self.lead + word.encode()).decode("latin-1").translate(self.letters)
             ids = [t.id for t in self.tokens_of(shown)]
             out = struct.pack(f"<{len(ids)}I", *ids)
         elif not word or word[-1].isspace():

@@ -4,6 +4,7 @@ import plain
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from complaintlake.llm import decontamination
 
 
 def test_stages(spark, tmp_path):
@@ -19,12 +20,31 @@ def test_stages(spark, tmp_path):
         kept = spark.read.parquet(f"{tmp_path}/{n}")
         assert kept.columns == docs.columns
     lettered = [(i, t) for i, t in rows if any(c.isalpha() for c in t or "")]
-    exact = plain.exact_groups(lettered)
-    near = plain.components([(i, t) for i, t in lettered if exact[i][2]])
-    want = sorted(i for i, (_, root) in near.items() if i == root and item not in dict(rows)[i])
-    assert sorted(r.doc_id for r in kept.collect()) == want
+    near = plain.components(lettered)
+    groups = {}
+    for i, (_, root) in near.items():
+        groups.setdefault(root, set()).add(i)
+    ids = [r.doc_id for r in kept.collect()]
+    index = decontamination.ItemIndex([(1, decontamination.normalised(item))])
+    leaking = {i for i, t in rows if list(index.leaks(decontamination.normalised(t or "")))}
+    assert not leaking & set(ids)
+    # One document of each group stays, unless the one that stood for it holds the benchmark's passage.
+    for members in groups.values():
+        assert sum(i in members for i in ids) == 1 or members & leaking
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert sorted(r.doc_id for r in packed.select("doc_id").distinct().collect()) == want
+    assert sorted(r.doc_id for r in packed.select("doc_id").distinct().collect()) == sorted(ids)
+
+
+def test_null_ids_and_own_columns(spark, tmp_path):
+    text = lambda n: " ".join(f"{'abcdefgh'[i % 8]}word{n}x{i * i % 97}" for i in range(60))
+    rows = [(None, text(1), "en", 0.5), (None, text(2), "en", 0.6), (4, text(3), "en", 0.7), (4, text(4), "en", 0.8), (5, text(1), "en", 0.9), (6, "これは日本語の文章です", None, 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double")
+    spark.createDataFrame([(1, "of no document")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{n}")
+        docs = spark.read.parquet(f"{tmp_path}/{n}")
+    kept = [tuple(r) for r in docs.collect()]
+    assert sorted(r[1] for r in kept) == sorted(map(text, (1, 2, 3, 4))) and set(kept) <= set(rows)
 
 
 def test_empty_tables(spark, tmp_path):

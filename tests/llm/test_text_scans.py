@@ -168,3 +168,18 @@ def test_changed_passages_are_found(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = decontamination.leaks(docs, spark.createDataFrame([*items, (99, None), (98, "short")], "item_id long, text string"))
     assert {(r.doc_id, r.item_id): r.distance for r in found.collect()} == want and len(want) >= 60
+
+
+def test_language_of_few_texts_with_many_copies(spark):
+    german = ["der hund und die katze schlafen", "wir gehen heute nicht mehr aus dem haus", "das wetter ist schön und warm"]
+    english = spark.range(3000).selectExpr("concat('the dog and the cat number ', id, ' are asleep in their house') text", "'en' lang")
+    copies = spark.createDataFrame([(t, "de") for t in german], "text string, lang string").crossJoin(spark.range(5000)).drop("id")
+    assert language_id.train(english.unionByName(copies)).languages == ("de", "en")
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    texts = ["the answer is Forty-Two.", "forty-twofold", "say forty-two", "forty-tw0", "x" * 2_000_000 + " forty-two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Forty-two"), (2, ""), (3, None)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.distance) for r in decontamination.leaks(docs, items).collect()}
+    assert got == {(0, 1, 0), (2, 1, 0), (4, 1, 0)}
