@@ -56,22 +56,26 @@ ISO_FALLBACK = (
 )
 
 
-def _iso_local_and_zone(s: Column) -> tuple[Column, Column]:
+def _iso_local_and_offset(s: Column) -> tuple[Column, Column]:
+    """The written date and time as a UTC timestamp, and the written offset in seconds; null where impossible.
+
+    Offsets reach up to a day, which is more than the zones that a cast can read.
+    """
     def g(i: int) -> Column:
         return F.regexp_extract(s, ISO_FALLBACK, i)
 
     def or_zero(c: Column) -> Column:
         return F.when(c == "", F.lit("0")).otherwise(c)
 
-    frac = g(7)
+    frac, offset = g(7), g(8)
     local = F.concat(
         g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit(" "),
         or_zero(g(4)), F.lit(":"), or_zero(g(5)), F.lit(":"), or_zero(g(6)),
-        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
+        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("Z"),
     )
-    off = g(8)
-    zone = F.when(off == "", F.lit("Z")).otherwise(off)
-    return local, zone
+    hours, minutes = F.substring(offset, 2, 2).try_cast("int"), F.substring(offset, 5, 2).try_cast("int")
+    seconds = F.when((hours < 24) & (minutes < 60), (hours * 3600 + minutes * 60) * F.when(offset.startswith("-"), -1).otherwise(1))
+    return local.try_cast("timestamp"), F.when(offset == "", F.lit(0)).otherwise(seconds)
 
 
 def _layout_tries(z: Column, write) -> Column:
@@ -92,8 +96,8 @@ def _layout_tries(z: Column, write) -> Column:
 def normalise_parts(s: Column, z: Column) -> Column:
     """:func:`normalise_timestamp` from the stripped text ``s`` and ``z`` (``s`` without any Z)."""
     layout = _layout_tries(z, lambda local: F.concat(local, F.lit("Z")).try_cast("timestamp"))
-    iso_local, iso_zone = _iso_local_and_zone(s)
-    iso = F.when(s.rlike(ISO_FALLBACK), F.concat(iso_local, iso_zone).try_cast("timestamp"))
+    local, offset = _iso_local_and_offset(s)
+    iso = F.when(s.rlike(ISO_FALLBACK), F.timestamp_micros(F.unix_micros(local) - offset.cast("long") * 1_000_000))
     return F.coalesce(layout, iso)
 
 
@@ -120,7 +124,6 @@ def written_date_midnight(c: Column | str) -> Column:
         return F.when(ok, F.concat(F.substring_index(local, " ", 1), F.lit(" 0:0:0Z")).try_cast("timestamp"))
 
     layout = _layout_tries(z, day_if_valid)
-    iso_local, iso_zone = _iso_local_and_zone(s)
-    iso_ok = F.concat(iso_local, iso_zone).try_cast("timestamp").isNotNull()
-    iso_day = F.concat(F.substring_index(iso_local, " ", 1), F.lit(" 0:0:0Z")).try_cast("timestamp")
-    return F.coalesce(layout, F.when(s.rlike(ISO_FALLBACK) & iso_ok, iso_day))
+    local, offset = _iso_local_and_offset(s)
+    midnight = F.unix_micros(local) - F.pmod(F.unix_micros(local), F.lit(86_400_000_000))
+    return F.coalesce(layout, F.when(s.rlike(ISO_FALLBACK) & offset.isNotNull(), F.timestamp_micros(midnight)))

@@ -25,6 +25,8 @@ from complaintlake.sources.tables import RECORD_FIELDS
 
 CONTRACT_PATH = "contract"
 BULK_PATH = "bulk"
+# Stages of a bulk load: fields are taken by position, then dates are read.
+COPY, CAST = "copy", "cast"
 BRONZE_COLUMNS = [
     "load_id", "row_num", "source_file", "feedback_id", "created_at",
     "user_id", "channel", "rating", "text", "payload",
@@ -62,10 +64,23 @@ def ingest_rejects(rows: DataFrame) -> DataFrame:
 
 
 def bulk_load_rows(records: DataFrame, loads: DataFrame) -> DataFrame:
-    """Every record of every performed bulk load, with a per-record abort flag."""
+    """Every record of every performed bulk load, with the stage at which it aborts the load, if any."""
     d = F.col("date_received")
-    bad = (field_count(records) != 18) | (d.isNotNull() & (d != "") & normalise_timestamp(d).isNull())
-    return join_small(records, performed_loads(loads, BULK_PATH), "file_name").withColumn("breaks_load", bad)
+    fault = F.when(field_count(records) != 18, COPY).when(d.isNotNull() & (d != "") & normalise_timestamp(d).isNull(), CAST)
+    rows = join_small(records, performed_loads(loads, BULK_PATH), "file_name")
+    return rows.withColumn("fault", fault).withColumn("breaks_load", F.col("fault").isNotNull())
+
+
+def bulk_faults(rows: DataFrame) -> DataFrame:
+    """One row per aborted bulk load: ``failed_stage``, and the lowest ``failed_record`` at fault there.
+
+    All records are copied before any date is cast, so a wrong field count anywhere comes first.
+    """
+    first = lambda stage: F.min(F.when(F.col("fault") == stage, F.col("record_no")))
+    faults = rows.where("breaks_load").groupBy("load_id").agg(first(COPY).alias("copy"), first(CAST).alias("cast"))
+    return faults.select(
+        "load_id", F.when(F.col("copy").isNotNull(), COPY).otherwise(CAST).alias("failed_stage"), F.coalesce("copy", "cast").alias("failed_record")
+    )
 
 
 def aborted_bulk_loads(rows: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def preview_json(records: DataFrame, headers: DataFrame, n: int = 20) -> DataFra
         kind = F.coalesce(F.element_at(F.col("kinds"), i), F.lit(0))
         key = F.to_json(F.array(F.element_at(F.col("header"), i + 1)))
         as_text = F.to_json(F.array(v))
-        num = F.when(kind == 2, F.trim(v).cast("decimal(38,0)").cast("string")).when(
+        # Digits are written as they stand, however many: without blanks, a plus sign or leading zeros.
+        digits = F.regexp_replace(F.regexp_replace(v, r"[\s+]", ""), r"^(-?)0+(?=[0-9])", "$1")
+        num = F.when(kind == 2, F.when(digits == "-0", "0").otherwise(digits)).when(
             kind == 1, F.to_json(F.array(F.trim(v).cast("double")))
         )
         value = F.when(v.isNull(), F.lit("null")).when(kind == 0, F.regexp_replace(as_text, r"^\[|\]$", "")).otherwise(

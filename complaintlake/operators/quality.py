@@ -3,14 +3,14 @@ the natural-key view of re-sent complaints."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from complaintlake.functions.text import has_nonspace_text
 from complaintlake.functions.timestamps import normalise_timestamp
 from complaintlake.operators.joins import join_small
 from complaintlake.operators.versions import VersionLog
-from complaintlake.sources.tables import VALUE_FIELDS
+from complaintlake.sources.tables import RECORD_FIELDS, VALUE_FIELDS
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 
@@ -143,3 +143,27 @@ class ComplaintVersionsTable:
 
     def view(self) -> DataFrame:
         return latest_record_view(self.state())
+
+
+def complaint_version_history(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Every delivered version of each complaint, with the time in which it was current and what changed.
+
+    A delivery that differs from the one before it in any of the 18 CSV fields starts a new version; null and
+    an empty field differ. Fields are compared by 64-bit hashes, so that narratives aren't moved.
+    """
+    known = with_landed_at(records.where(F.col("complaint_id") != ""), files)
+    rows = known.select("complaint_id", "landed_at", delivery_order().alias("ord"), F.array(*[F.xxhash64(F.lit(c), c) for c in RECORD_FIELDS]).alias("now"))
+    in_order = Window.partitionBy("complaint_id").orderBy("ord")
+    rows = rows.withColumn("before", F.lag("now").over(in_order))
+    changed = F.array_compact(F.array(*[F.when(F.col("now")[i] != F.col("before")[i], c) for i, c in enumerate(RECORD_FIELDS)]))
+    rows = rows.select("complaint_id", "landed_at", "ord", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(changed).alias("changed"), F.col("before").isNull().alias("first"))
+    begins = (F.col("first") | (F.size("changed") > 0)).cast("int")
+    versions = (
+        rows.withColumn("version", F.sum(begins).over(in_order).cast("int"))
+        .groupBy("complaint_id", "version")
+        .agg(F.min_by(F.struct("landed_at", "changed"), "ord").alias("begin"), F.count(F.lit(1)).alias("deliveries"))
+    )
+    valid_to = F.lead("begin.landed_at").over(Window.partitionBy("complaint_id").orderBy("version"))
+    return versions.select(
+        "complaint_id", "version", F.col("begin.landed_at").alias("valid_from"), valid_to.alias("valid_to"), "deliveries", "begin.changed"
+    )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from complaintlake.functions.keys import nontextual_key, textual_key
 from complaintlake.functions.text import has_nonspace_text
+from complaintlake.operators.contracts import SYNTHETIC_KEY
 from complaintlake.operators.joins import join_small
 
 KEY = "feedback_key"
@@ -76,6 +77,18 @@ def contract_detail(contract_rows: DataFrame) -> DataFrame:
     )
 
 
+def stored_detail(contract_bronze: DataFrame, loads: DataFrame) -> DataFrame:
+    """Stored bronze rows of contract loads in the same shape; attributes come from their payload."""
+    at = lambda name: F.try_element_at("payload", F.lit(name))
+    df = join_small(contract_bronze, loads.select("load_id", "started_at", "finished_at"), "load_id", bounded_by=loads)
+    return df.withColumns(
+        {
+            "company": at("Company"), "product": F.coalesce(at("Product"), at("Sub-product")),
+            "issue": F.coalesce(at("Issue"), at("Sub-issue")), "product_raw": at("Product"), "synthetic_summary": at(SYNTHETIC_KEY),
+        }
+    ).select(*DETAIL_COLUMNS)
+
+
 def bulk_detail(bulk_bronze: DataFrame, loads: DataFrame) -> DataFrame:
     """Bulk rows carry no company, product, issue or summary."""
     timing = loads.select("load_id", "started_at", "finished_at")

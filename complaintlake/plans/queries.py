@@ -176,6 +176,11 @@ def edited_narrative_versions(spark: SparkSession, root: str) -> DataFrame:
     return quality.edited_narrative_versions(Tables(spark, root).records)
 
 
+def complaint_version_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.complaint_version_history(t.records, t.files)
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, root)

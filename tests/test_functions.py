@@ -94,3 +94,11 @@ def test_hashed_embedding_properties(spark):
     assert np.allclose(vecs[0], vecs[1])
     assert abs(np.linalg.norm(vecs[0]) - 1) < 1e-6
     assert not vecs[2].any()
+
+
+def test_offsets_up_to_a_day(spark):
+    vals = ["2024-03-05T10:00:00+19:30", "2024-03-05T10:00:00-23:59", "2024-03-05 01:00+02:00", "2024-03-05T10:00:00+24:00", "2024-03-05T10:00:00+05:60"]
+    assert one_col(spark, vals, normalise_timestamp) == [
+        dt.datetime(2024, 3, 4, 14, 30), dt.datetime(2024, 3, 6, 9, 59), dt.datetime(2024, 3, 4, 23), None, None
+    ]
+    assert one_col(spark, vals, written_date_midnight) == [dt.datetime(2024, 3, 5)] * 3 + [None] * 2
