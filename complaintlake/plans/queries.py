@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.functions.hashing_encoder import hashed_embedding
-from complaintlake.operators import audit, clusters, consent, gold, index_store, loads, monthly, quality, records, silver, sketches
+from complaintlake.operators import audit, backfill, clusters, companies, consent, gold, index_store, loads, monthly, quality, records, silver, sketches
 from complaintlake.operators import bronze as bronze_ops
 from complaintlake.operators import snapshots, vectors
 from complaintlake.operators.embedding import embed_chunks, embed_column
@@ -181,6 +181,21 @@ def complaint_version_history(spark: SparkSession, root: str) -> DataFrame:
     return quality.complaint_version_history(t.records, t.files)
 
 
+def complaint_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(use_utc(spark), root)
+    return companies.surge_alerts(companies.latest_by_company(t.records, t.files, "date_received"))
+
+
+def company_response_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(use_utc(spark), root)
+    columns = ["date_received", "date_sent_to_company", "timely_response", "company_response_to_consumer"]
+    return companies.response_scorecard(companies.latest_by_company(t.records, t.files, *columns))
+
+
+def distinctive_terms_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return companies.distinctive_terms(Pipeline(spark, root).rag_source)
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, root)
@@ -307,6 +322,14 @@ def silver_partitioned_merge(spark: SparkSession, root: str) -> DataFrame:
     return both.select("side", month, *silver.BOTH_COLUMNS[1:-4], "synthetic_summary", "first_seen_at", "last_seen_at", "load_id", "rewritten")
 
 
+def bulk_attribute_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Fill in company, product, issue and summary of stored silver rows that came by the bulk path."""
+    p = Pipeline(spark, root)
+    tables = monthly.MonthlyTables(spark, _store_root(spark, "backfill"), monthly.SILVER)
+    monthly.store_tables(tables, {"textual": p.silver_textual, "nontextual": p.silver_nontextual})
+    return backfill.fill_attributes(tables, backfill.bulk_attributes(p.bulk_bronze))
+
+
 def narrative_consent_purge(spark: SparkSession, root: str) -> DataFrame:
     """Remove narratives without consent from the stored silver table and vector index."""
     t = Tables(spark, root)

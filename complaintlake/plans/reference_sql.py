@@ -661,3 +661,82 @@ REFERENCE_SQL.update(
 )
 # The streamed ingest assigns its own load ids, so they are compared without that column.
 STREAMING_FILE_INGEST_NO_LOAD_ID = STREAMING_FILE_INGEST
+
+_DELIVERIES = """
+known AS (
+  SELECT r.*, f.landed_at, row_number() OVER (PARTITION BY complaint_id ORDER BY f.landed_at DESC, r.file_name DESC, r.record_no DESC) AS newest
+  FROM complaint_records r JOIN feed_files f USING (file_name) WHERE complaint_id <> ''
+)"""
+
+COMPLAINT_SURGE_ALERTS = f"""
+WITH {_DELIVERIES.strip()},
+dated AS (
+  SELECT lower(trim(company, ' ')) AS company, date_trunc('week', {parse_ts('date_received')})::DATE AS week
+  FROM known WHERE newest = 1
+),
+weekly AS (SELECT company, week, count(*) AS n FROM dated WHERE company <> '' AND week IS NOT NULL GROUP BY ALL),
+judged AS (
+  SELECT a.company, a.week, a.n, coalesce(sum(b.n), 0)::BIGINT AS before
+  FROM weekly a LEFT JOIN weekly b ON b.company = a.company AND b.week < a.week AND b.week >= a.week - 56
+  GROUP BY ALL
+)
+SELECT * FROM judged WHERE n >= 5 AND 8 * n > 3 * before
+"""
+
+COMPANY_RESPONSE_SCORECARD = f"""
+WITH {_DELIVERIES.strip()},
+latest AS (
+  SELECT lower(trim(company, ' ')) AS company, timely_response AS t, company_response_to_consumer AS r,
+         {parse_ts('date_sent_to_company')}::DATE - {parse_ts('date_received')}::DATE AS days
+  FROM known WHERE newest = 1
+)
+SELECT company, count(*) AS complaints,
+       count(*) FILTER (WHERE t = 'Yes') / nullif(count(*) FILTER (WHERE t IN ('Yes', 'No')), 0) AS timely_share,
+       count(*) FILTER (WHERE r IN ('Closed with monetary relief', 'Closed with non-monetary relief'))
+         / nullif(count(*) FILTER (WHERE r <> ''), 0) AS relief_share,
+       median(days)::DOUBLE AS median_days
+FROM latest WHERE company <> '' GROUP BY company
+"""
+
+COMPLAINT_VERSION_HISTORY = f"""
+WITH deliveries AS (
+  SELECT r.*, f.landed_at, row_number() OVER (PARTITION BY complaint_id ORDER BY f.landed_at, r.file_name, r.record_no) AS i
+  FROM complaint_records r JOIN feed_files f USING (file_name) WHERE complaint_id <> ''
+),
+compared AS (
+  SELECT b.complaint_id, b.landed_at, b.i,
+         list_filter([{', '.join(f"CASE WHEN a.i IS NOT NULL AND a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _FIELDS)}], lambda x: x IS NOT NULL) AS changed
+  FROM deliveries b LEFT JOIN deliveries a ON a.complaint_id = b.complaint_id AND a.i = b.i - 1
+),
+numbered AS (
+  SELECT *, (1 + count(*) FILTER (WHERE len(changed) > 0) OVER (PARTITION BY complaint_id ORDER BY i))::INTEGER AS version FROM compared
+),
+versions AS (
+  SELECT complaint_id, version, arg_min(landed_at, i) AS valid_from, count(*) AS deliveries, arg_min(changed, i) AS changed
+  FROM numbered GROUP BY ALL
+)
+SELECT complaint_id, version, valid_from, lead(valid_from) OVER (PARTITION BY complaint_id ORDER BY version) AS valid_to, deliveries, changed
+FROM versions
+"""
+
+DISTINCTIVE_TERMS_BY_PRODUCT = f"""
+WITH {_SILVER.strip()},
+words AS (SELECT DISTINCT feedback_key, product, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS term FROM textual),
+sizes AS (SELECT product, count(*) AS of_product, sum(count(*)) OVER () AS of_all FROM textual GROUP BY product),
+counted AS (SELECT product, term, count(*) AS n, sum(count(*)) OVER (PARTITION BY term) AS everywhere FROM words GROUP BY product, term),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product ORDER BY (n * 1000000000000000::HUGEINT) // everywhere::HUGEINT DESC, n DESC, term) AS rank
+  FROM counted WHERE n >= 10 AND product IS NOT NULL
+)
+SELECT product, rank::INTEGER AS rank, term, n AS narratives, n * of_all::DOUBLE / (everywhere * of_product::DOUBLE) AS lift
+FROM ranked JOIN sizes USING (product) WHERE rank <= 20
+"""
+
+REFERENCE_SQL.update(
+    {
+        "complaint_surge_alerts": COMPLAINT_SURGE_ALERTS,
+        "company_response_scorecard": COMPANY_RESPONSE_SCORECARD,
+        "complaint_version_history": COMPLAINT_VERSION_HISTORY,
+        "distinctive_terms_by_product": DISTINCTIVE_TERMS_BY_PRODUCT,
+    }
+)
