@@ -55,6 +55,12 @@ DETAIL_COLUMNS = [
     "channel", "rating", "text", "company", "product", "issue", "product_raw", "synthetic_summary",
 ]
 
+DETAIL_SCHEMA = (
+    "load_id string, row_num bigint, started_at timestamp, finished_at timestamp, feedback_id string, created_at timestamp, "
+    "user_id string, channel string, rating double, text string, company string, product string, issue string, "
+    "product_raw string, synthetic_summary string"
+)
+
 
 class Side:
     def __init__(self, name: str, take_new: list[str], columns: list[str], schema: str):

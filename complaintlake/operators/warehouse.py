@@ -16,12 +16,6 @@ from complaintlake.operators.bronze import BULK_PATH
 from complaintlake.operators.contracts import FieldContract
 from complaintlake.operators.monthly import SILVER, MonthlyTables, merge_load
 
-BRONZE_SCHEMA = (
-    "row_num bigint, source_file string, feedback_id string, created_at timestamp, user_id string, channel string, "
-    "rating double, text string, payload map<string,string>, load_id string, attempt string"
-)
-REJECTS_SCHEMA = "record_no bigint, reason string, raw_record map<string,string>, load_id string, attempt string"
-
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -29,11 +23,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.silver = MonthlyTables(spark, f"{self.root}/silver", SILVER)
 
-    def _stored(self, layer: str, schema: str) -> DataFrame:
+    def _stored(self, layer: str) -> DataFrame:
         try:
-            return ingest.stored_rows(self.spark, self.root, layer, schema)
+            return ingest.stored_rows(self.spark, self.root, layer)
         except AnalysisException:  # nothing stored yet
-            return self.spark.createDataFrame([], schema).drop("attempt")
+            return self.spark.createDataFrame([], ingest.STORED[layer]).drop("attempt")
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table and view by its name, as it stands now."""
@@ -41,8 +35,8 @@ class Warehouse:
         feedback = silver.unified_feedback(textual)
         return {
             "util.load_audit": AuditLog(self.spark, f"{self.root}/audit").current(),
-            "bronze.feedback_raw": self._stored("bronze", BRONZE_SCHEMA),
-            "bronze._rejects": self._stored("rejects", REJECTS_SCHEMA),
+            "bronze.feedback_raw": self._stored("bronze"),
+            "bronze._rejects": self._stored("rejects"),
             "silver.feedback_textual": textual,
             "silver.feedback_nontextual": nontextual,
             "silver.feedback": feedback,

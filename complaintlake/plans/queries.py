@@ -286,9 +286,7 @@ def _store_root(spark: SparkSession, name: str) -> str:
 
 
 def _stage_bronze(p: Pipeline, root: str, ordered_loads: list) -> None:
-    detail = p.silver_detail
-    for r in ordered_loads:
-        snapshots.write_bronze_partition(detail, root, r["load_id"])
+    snapshots.write_bronze(p.silver_detail, root, [r["load_id"] for r in ordered_loads])
 
 
 def silver_split_latest_load(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from complaintlake.operators.contracts import FieldContract, coerce, file_plan
 from complaintlake.sources.tables import RECORD_SCHEMA
@@ -52,6 +53,10 @@ def run(spark: SparkSession, landing: str, checkpoint: str, files: DataFrame, co
 
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
     """The day table of the newest micro-batch, once, however often that batch was repeated."""
-    tables = spark.read.parquet(out)
+    schema = "day timestamp, records bigint, textual bigint, batch bigint, attempt string"
+    try:
+        tables = spark.read.schema(schema).parquet(out)
+    except AnalysisException:  # no file has arrived yet
+        return spark.createDataFrame([], schema).drop("batch", "attempt")
     newest = tables.agg(F.max(F.struct("batch", "attempt")).alias("n")).first()["n"]
     return tables.where((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])).drop("batch", "attempt")

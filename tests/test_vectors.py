@@ -60,3 +60,10 @@ def test_knn_graph_keeps_vectors_on_the_executors(spark, monkeypatch):
     for i in range(90):
         best = sorted((j for j in range(90) if j // 2 != i // 2), key=lambda j: (-scores[i, j], j))[:5]
         assert got[i] == {rank: (j, scores[i, j]) for rank, j in enumerate(best, 1)}
+
+
+def test_clusters_without_vectors(spark):
+    from complaintlake.operators.clusters import topic_clusters
+
+    index = spark.createDataFrame([("a", 0, [0.0, 0.0])], "doc_id string, chunk_id int, embedding array<float>")
+    assert topic_clusters(index).isEmpty()
