@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.functions.hashing_encoder import hashed_embedding
-from complaintlake.operators import audit, backfill, clusters, companies, consent, gold, index_store, loads, monthly, quality, records, silver, sketches
+from complaintlake.operators import audit, backfill, clusters, companies, consent, drift, gold, index_store, lineage, loads, monthly, quality, records, silver, sketches
 from complaintlake.operators import bronze as bronze_ops
 from complaintlake.operators import snapshots, vectors
 from complaintlake.operators.embedding import embed_chunks, embed_column
@@ -192,10 +192,20 @@ def company_response_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return companies.response_scorecard(companies.latest_by_company(t.records, t.files, *columns))
 
 
+def open_complaint_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(use_utc(spark), root)
+    return companies.open_backlog(t.records, t.files)
+
+
 def distinctive_terms_by_product(spark: SparkSession, root: str) -> DataFrame:
     return companies.distinctive_terms(Pipeline(spark, root).rag_source)
 
 
+def feed_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(use_utc(spark), root)
+    return drift.feed_drift_report(t.records, t.files)
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, root)
@@ -235,6 +245,12 @@ def load_audit_current(spark: SparkSession, root: str) -> DataFrame:
     return audit.load_audit_current(p.loads, p.tables.records, p.bronze, p.silver_detail)
 
 
+def record_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """What each load made of each record of its file."""
+    p = Pipeline(spark, root)
+    return lineage.record_lineage(p.contract_load_rows, p.bulk_load_rows, p.loads)
+
+
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
     return audit.constraint_report(p.loads, p.silver_detail)

@@ -732,8 +732,60 @@ SELECT product, rank::INTEGER AS rank, term, n AS narratives, n * of_all::DOUBLE
 FROM ranked JOIN sizes USING (product) WHERE rank <= 20
 """
 
+RECORD_LINEAGE = f"""
+WITH {_DETAIL.strip()},
+began AS (
+  SELECT load_id, row_num, row_number() OVER (PARTITION BY is_textual, feedback_key ORDER BY started_at, load_id, row_num) AS nth FROM merged
+)
+SELECT l.load_id, r.record_no,
+       CASE WHEN k.load_id IS NULL AND l.load_path = 'bulk' THEN 'aborted' WHEN k.load_id IS NULL THEN 'rejected'
+            WHEN b.nth IS NULL THEN 'blocked' WHEN b.nth = 1 THEN 'inserted' ELSE 'updated' END AS outcome,
+       CASE WHEN k.is_textual THEN 'textual' WHEN NOT k.is_textual THEN 'nontextual' END AS side, k.feedback_key
+FROM ok_loads l JOIN complaint_records r USING (file_name)
+LEFT JOIN keyed k ON k.load_id = l.load_id AND k.row_num = r.record_no
+LEFT JOIN began b ON b.load_id = l.load_id AND b.row_num = r.record_no
+"""
+
+FEED_DRIFT_REPORT = f"""
+WITH files AS (
+  SELECT *, lag(file_name) OVER w AS previous_file, lag(header) OVER w AS previous_header
+  FROM feed_files WINDOW w AS (PARTITION BY source_system ORDER BY landed_at, file_name)
+),
+places AS (SELECT unnest(range(1, 20)) AS place, unnest([{', '.join(f"'{c}'" for c in [*_FIELDS, 'rating'])}]) AS field),
+filled AS (SELECT r.file_name, p.place, nullif(({_VALUES})[p.place], '') AS v FROM complaint_records r, places p),
+shares AS (SELECT file_name, place, count(v) / count(*) AS share FROM filled GROUP BY ALL),
+seen AS (SELECT DISTINCT file_name, place, v FROM filled WHERE v IS NOT NULL),
+unseen AS (
+  SELECT a.file_name, a.place, count(*) FILTER (WHERE s.v IS NULL) / count(*) AS share
+  FROM filled a JOIN files f USING (file_name) LEFT JOIN seen s ON s.file_name = f.previous_file AND s.place = a.place AND s.v = a.v
+  WHERE a.v IS NOT NULL GROUP BY ALL
+)
+SELECT f.file_name, f.previous_file, p.field, f.header[p.place] AS header, f.previous_header[p.place] AS previous_header,
+       a.share AS filled_share, b.share AS previous_filled_share, u.share AS unseen_share
+FROM files f CROSS JOIN places p
+LEFT JOIN shares a ON a.file_name = f.file_name AND a.place = p.place
+LEFT JOIN shares b ON b.file_name = f.previous_file AND b.place = p.place
+LEFT JOIN unseen u ON u.file_name = f.file_name AND u.place = p.place
+WHERE f.previous_file IS NOT NULL
+"""
+
+OPEN_COMPLAINT_BACKLOG = f"""
+WITH span AS (SELECT date_trunc('month', min(landed_at AT TIME ZONE 'UTC')) AS a, date_trunc('month', max(landed_at AT TIME ZONE 'UTC')) AS b FROM feed_files),
+months AS (SELECT unnest(generate_series(a, b, INTERVAL 1 MONTH))::DATE AS month FROM span),
+states AS (
+  SELECT m.month, r.*, row_number() OVER (PARTITION BY m.month, complaint_id ORDER BY f.landed_at DESC, r.file_name DESC, record_no DESC) AS newest
+  FROM months m JOIN feed_files f ON f.landed_at AT TIME ZONE 'UTC' < m.month + INTERVAL 1 MONTH
+  JOIN complaint_records r ON r.file_name = f.file_name WHERE complaint_id <> ''
+)
+SELECT month, lower(trim(company, ' ')) AS company, count(*) AS open, min({parse_ts('date_received')})::DATE AS oldest
+FROM states WHERE newest = 1 AND company_response_to_consumer = 'In progress' AND trim(company, ' ') <> '' GROUP BY ALL
+"""
+
 REFERENCE_SQL.update(
     {
+        "record_lineage": RECORD_LINEAGE,
+        "feed_drift_report": FEED_DRIFT_REPORT,
+        "open_complaint_backlog": OPEN_COMPLAINT_BACKLOG,
         "complaint_surge_alerts": COMPLAINT_SURGE_ALERTS,
         "company_response_scorecard": COMPANY_RESPONSE_SCORECARD,
         "complaint_version_history": COMPLAINT_VERSION_HISTORY,
