@@ -201,9 +201,17 @@ def replay_both(detail: DataFrame, loads: DataFrame | None = None) -> DataFrame:
     A filter on ``side`` is pushed below the aggregate, so reading one side computes only
     that side's rows.
     """
-    rows = keyed_detail(detail)
+    return fold_both(mergeable_both(keyed_detail(detail), loads))
+
+
+def mergeable_both(rows: DataFrame, loads: DataFrame | None = None) -> DataFrame:
+    """Drop the sides of loads that a null ``created_at`` would abort."""
     aborted = rows.where(F.col("created_at").isNull()).select("load_id", "side").distinct()
-    rows = join_small(rows, aborted, ["load_id", "side"], "left_anti", bounded_by=loads)
+    return join_small(rows, aborted, ["load_id", "side"], "left_anti", bounded_by=loads)
+
+
+def fold_both(rows: DataFrame) -> DataFrame:
+    """Fold keyed rows of a run of loads into one row per side and key."""
     ord_ = F.col("ord")
     first = F.min_by(
         F.struct(*[F.col(c) for c in KEEP], F.col("finished_at").alias("first_seen_at"), F.col("load_id")), ord_

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from complaintlake.functions.hashing_encoder import hashed_embedding
 from complaintlake.operators import audit, backfill, clusters, companies, consent, drift, gold, index_store, lineage, loads, monthly, quality, records, silver, sketches
 from complaintlake.operators import bronze as bronze_ops
-from complaintlake.operators import snapshots, vectors
+from complaintlake.operators import snapshots, vectors, withdrawal
 from complaintlake.operators.embedding import embed_chunks, embed_column
 from complaintlake.operators.passages import PassageIndex
 from complaintlake.operators.piece_encoder import piece_encoder
@@ -356,6 +356,17 @@ def narrative_consent_purge(spark: SparkSession, root: str) -> DataFrame:
     return consent.purge_unconsented(tables, consent.latest_consent(t.records, t.files))
 
 
+def load_withdrawal(spark: SparkSession, root: str, load_id: str | None = None) -> DataFrame:
+    """Withdraw a load (by default the first successful one) from all stored layers; returns what changes in silver."""
+    p = Pipeline(spark, root)
+    tables = monthly.MonthlyTables(spark, _store_root(spark, "withdrawal"), withdrawal.SCHEMAS, withdrawal.BY_LOAD)
+    withdrawal.store_loads(tables, p.silver_detail, p.rejects)
+    chunks = vectors.narrative_chunks(silver.rag_source(tables.read("textual")))
+    monthly.store_tables(tables, {consent.VECTORS: chunks.withColumn("embedding", hashed_embedding("chunk_text"))})
+    first = loads.successful_loads(p.loads).orderBy("started_at", "load_id").first()
+    return withdrawal.withdraw_load(tables, load_id or (first["load_id"] if first else ""))
+
+
 def _ordered_success(t: Tables) -> list:
     return (
         t.loads.where(F.col("status") == loads.SUCCESS)

@@ -781,8 +781,24 @@ SELECT month, lower(trim(company, ' ')) AS company, count(*) AS open, min({parse
 FROM states WHERE newest = 1 AND company_response_to_consumer = 'In progress' AND trim(company, ' ') <> '' GROUP BY ALL
 """
 
+# Both silver tables over all successful loads but the first, compared with those over all.
+_FIRST_LOAD = "(SELECT load_id FROM load_runs WHERE status = 'success' ORDER BY started_at, load_id LIMIT 1)"
+_LATER_LOADS = ("FROM load_runs WHERE status = 'success'", f"FROM load_runs WHERE status = 'success' AND load_id <> {_FIRST_LOAD}")
+
+
+def _withdrawn(side: str, table: str) -> str:
+    return f"""
+SELECT '{side}' AS side, o.feedback_key, CASE WHEN n.feedback_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       n.first_seen_at, n.last_seen_at, n.load_id
+FROM ({table}) o LEFT JOIN ({table.replace(*_LATER_LOADS)}) n USING (feedback_key) WHERE o IS DISTINCT FROM n
+"""
+
+
+LOAD_WITHDRAWAL = _withdrawn("textual", SILVER_TEXTUAL_REPLAY) + "UNION ALL" + _withdrawn("nontextual", SILVER_NONTEXTUAL_REPLAY)
+
 REFERENCE_SQL.update(
     {
+        "load_withdrawal": LOAD_WITHDRAWAL,
         "record_lineage": RECORD_LINEAGE,
         "feed_drift_report": FEED_DRIFT_REPORT,
         "open_complaint_backlog": OPEN_COMPLAINT_BACKLOG,
