@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.functions.hashing_encoder import hashed_embedding
-from complaintlake.operators import audit, backfill, clusters, companies, consent, drift, gold, index_store, lineage, loads, monthly, quality, records, silver, sketches
+from complaintlake.operators import alerts, audit, backfill, clusters, companies, consent, drift, gold, index_store, lineage, loads, monthly, quality, records, silver, sketches, themes
 from complaintlake.operators import bronze as bronze_ops
 from complaintlake.operators import snapshots, vectors, withdrawal
 from complaintlake.operators.embedding import embed_chunks, embed_column
@@ -439,6 +439,27 @@ def retrieval_passages(spark: SparkSession, root: str) -> DataFrame:
     return index.search(t.requests, embed)
 
 
+def saved_search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge load after load, and report after each which new complaints match a search asked before."""
+    t = Tables(spark, root)
+    encoder = piece_encoder(t.encoder_pieces)
+    order = _ordered_success(t)
+    store = snapshots.SilverStore(spark, _store_root(spark, "silver-alerts"))
+    _stage_bronze(Pipeline(spark, root), store.root, order)
+    searches = alerts.SavedSearches(spark, store.root + "/searches")
+    for load in order:
+        store.run(t.loads, max_loads=1)
+        searches.report(store.table(silver.TEXTUAL), {load["load_id"]}, t.requests, lambda text: embed_column(text, encoder))
+    return searches.alerts()
+
+
+def emerging_complaint_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of similar narratives that are new or growing from month to month, with their typical words."""
+    source = Pipeline(spark, root).rag_source
+    encoder = piece_encoder(Tables(spark, root).encoder_pieces)
+    return themes.emerging_themes(source, lambda text: embed_column(text, encoder))
+
+
 def build_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild the whole index as the new current build under ``out``, check one dimension and
     read it back."""
