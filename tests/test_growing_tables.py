@@ -31,3 +31,18 @@ def test_a_merge_stores_only_the_rows_of_its_load(spark, tmp_path):
     again = snapshots.SilverStore(spark, str(tmp_path))  # as after a restart
     assert sorted(map(tuple, again.table(silver.TEXTUAL).collect())) == sorted(map(tuple, replay.collect()))
     assert {r["text"] for r in again.table(silver.TEXTUAL, 1).collect()} == {"k1", "k2", "k3"}
+
+
+def test_a_refresh_stores_only_new_and_changed_narratives(spark, tmp_path):
+    schema = "feedback_key string, feedback_id string, created_at timestamp, company string, product string, issue string, text string"
+    day = lambda n: dt.datetime(2024, 1, n)
+    table = lambda *rows: spark.createDataFrame([(k, k, day(n), "c", product, "i", text) for k, n, product, text in rows], schema)
+    index = IncrementalIndex(spark, str(tmp_path), 8)
+    index.refresh(table(("k1", 1, "p", "one"), ("k2", 2, "p", "two " * 400)))
+    index.refresh(table(("k1", 1, "p", "one"), ("k2", 2, "other", "short"), ("k3", 3, "p", "three")), complete=False)
+    part = spark.read.parquet(index.log.current()[1] + "/chunks")
+    assert sorted(r["doc_id"] for r in part.collect()) == ["k2", "k3"]
+    found = lambda: sorted((r["position"], r["doc_id"], r["product"], r["chunk_chars"]) for r in index.current().collect())
+    assert found() == [(0, "k3", "p", 5), (1, "k2", "p", 5), (2, "k1", "p", 3)]
+    index.refresh(table(("k1", 1, "p", "one"), ("k3", 3, "p", "three")))
+    assert found() == [(0, "k3", "p", 5), (1, "k1", "p", 3)]
