@@ -33,6 +33,12 @@ def test_a_merge_stores_only_the_rows_of_its_load(spark, tmp_path):
     assert {r["text"] for r in again.table(silver.TEXTUAL, 1).collect()} == {"k1", "k2", "k3"}
 
 
+def test_rows_that_a_merge_inserted(spark, tmp_path):
+    store, _ = merged_store(spark, str(tmp_path))
+    assert {r["text"] for r in store.inserted(silver.TEXTUAL, 1).collect()} == {"k1", "k2", "k3"}
+    assert {r["text"] for r in store.inserted(silver.TEXTUAL, 2).collect()} == {"k4"}
+
+
 def test_a_refresh_stores_only_new_and_changed_narratives(spark, tmp_path):
     schema = "feedback_key string, feedback_id string, created_at timestamp, company string, product string, issue string, text string"
     day = lambda n: dt.datetime(2024, 1, n)
