@@ -52,3 +52,19 @@ def test_a_refresh_stores_only_new_and_changed_narratives(spark, tmp_path):
     assert found() == [(0, "k3", "p", 5), (1, "k2", "p", 5), (2, "k1", "p", 3)]
     index.refresh(table(("k1", 1, "p", "one"), ("k3", 3, "p", "three")))
     assert found() == [(0, "k3", "p", 5), (1, "k1", "p", 3)]
+
+
+def test_a_contract_load_reads_no_earlier_load(spark, tmp_path, monkeypatch):
+    write(tmp_path / "a.csv", [HEADER, ["2024-03-05"] + ["x"] * 16 + ["1"], ["no date"] + ["x"] * 16 + ["2"]], "\n")
+    files = spark.createDataFrame([(str(tmp_path / "a.csv"), "a.csv", "\n", 18)], "path string, file_name string, line_sep string, n_fields int")
+    loads = spark.createDataFrame(
+        [("load-1", "a.csv", "a.csv", "contract", "c", T1, T1, "success")],
+        "load_id string, file_name string, source_path string, load_path string, contract string, started_at timestamp, finished_at timestamp, status string",
+    )
+    contract = FieldContract("c", (FieldRule("created_at", (HEADER[0],), True, "timestamp", 1),))
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "stored_rows", None)
+        m.setattr(ingest, "_count_stored", None)
+        ingest.perform_contract_loads(spark, files, loads, [contract], str(tmp_path / "warehouse"))
+    done = audit.AuditLog(spark, str(tmp_path / "warehouse/audit")).current().first()
+    assert (done["status"], done["rowcount_in"], done["rowcount_bronze"]) == ("success", 2, 1)
