@@ -68,3 +68,16 @@ def test_a_contract_load_reads_no_earlier_load(spark, tmp_path, monkeypatch):
         ingest.perform_contract_loads(spark, files, loads, [contract], str(tmp_path / "warehouse"))
     done = audit.AuditLog(spark, str(tmp_path / "warehouse/audit")).current().first()
     assert (done["status"], done["rowcount_in"], done["rowcount_bronze"]) == ("success", 2, 1)
+
+
+def test_load_audit_reads_the_rows_once(spark, tmp_path):
+    rows = [row("A", 1, T1, "k1", "Web", None, "p"), row("A", 2, T1, "k1", "Web", None, "p"), row("B", 1, T2, "k2", "Web", None, "p", created=None)]
+    detail(spark, rows).write.parquet(str(tmp_path / "detail"))
+    loads = spark.createDataFrame(
+        [(n, "f", n, T1, T1, "success", None, "bulk") for n in "AB"],
+        "load_id string, file_name string, source_path string, started_at timestamp, finished_at timestamp, status string, error string, load_path string",
+    )
+    records = spark.createDataFrame([("f",)], "file_name string")
+    got = audit.load_audit_current(loads, records, spark.read.parquet(str(tmp_path / "detail")))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert {r["load_id"]: (r["rowcount_in"], r["rowcount_bronze"], r["rowcount_silver"]) for r in got.collect()} == {"A": (2, 2, 1), "B": (1, 1, 0)}
