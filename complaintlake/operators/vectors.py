@@ -101,9 +101,8 @@ def check_one_dimension(index: DataFrame) -> int | None:
 
 # --- exact top-k -------------------------------------------------------------------------
 
-# Candidates scored at once against a query block; bounds the score matrix to
-# QUERY_BLOCK_ROWS x CANDIDATE_SLAB doubles (about 130 MB).
-CANDIDATE_SLAB = 4_096
+# Scores computed at once (32 MB of doubles), whatever the number of queries in a block.
+SCORES_AT_ONCE = 4_194_304
 
 
 def _slab_topk(scores: np.ndarray, kk: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,50 +122,49 @@ def _slab_topk(scores: np.ndarray, kk: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(keep)
 
 
-def _partial_topk_fn(block_bc, cand_id_cols: list[str], query_id_cols: list[str], exclude: str | None):
-    """mapInPandas body: per candidate partition, the best ``k`` per query of the broadcast block."""
+def _partial_topk_fn(block_bc, cand_id_cols: list[str], query_id_cols: list[str], exclude: str | None, lists: str | None = None):
+    """mapInPandas body: per candidate partition, the best ``k`` per query of the broadcast block.
+
+    Candidates are scored as they come in; only the best so far are kept.
+    """
+
+    def scored(block: dict, part: pd.DataFrame) -> np.ndarray:
+        queries = block["vectors"]
+        mat = np.stack([np.asarray(v, dtype=np.float64) for v in part["embedding"]])
+        if lists is None:
+            return queries @ mat.T
+        scores = np.full((len(queries), len(mat)), -np.inf)
+        for number, rows in part.reset_index(drop=True).groupby(lists).indices.items():
+            asking = block["asking"].get(number)
+            if asking is not None:
+                scores[np.ix_(asking, rows)] = queries[asking] @ mat[rows].T
+        return scores
 
     def run(batches):
         block = block_bc.value
-        qvec = block["vectors"]
         kmax = int(block["k"].max()) if len(block["k"]) else 0
-        frames = [b for b in batches if len(b)]
-        if not frames or kmax <= 0:
+        if kmax <= 0:
             return
-        part = pd.concat(frames, ignore_index=True)
-        part = part.sort_values(cand_id_cols, kind="mergesort").reset_index(drop=True)
-        cand_ex = q_ex = None
-        if exclude is not None:
-            # Compare integer codes instead of the raw ids (strings compare slowly in NumPy).
-            codes, _ = pd.factorize(np.concatenate([block["exclude"], part[exclude].to_numpy()]))
-            q_ex, cand_ex = codes[: len(block["exclude"])], codes[len(block["exclude"]):]
-        rows_q, rows_c, rows_s = [], [], []
-        for lo in range(0, len(part), CANDIDATE_SLAB):
-            hi = min(lo + CANDIDATE_SLAB, len(part))
-            mat = np.stack([np.asarray(v, dtype=np.float64) for v in part["embedding"].iloc[lo:hi]])
-            scores = qvec @ mat.T
-            if cand_ex is not None:
-                scores[q_ex[:, None] == cand_ex[None, lo:hi]] = -np.inf
-            r, c = _slab_topk(scores, kmax)
-            rows_q.append(r)
-            rows_c.append(c + lo)
-            rows_s.append(scores[r, c])
-        q = np.concatenate(rows_q)
-        c = np.concatenate(rows_c)
-        sc = np.concatenate(rows_s)
-        order = np.lexsort((c, -sc, q))
-        q, c, sc = q[order], c[order], sc[order]
-        starts = np.flatnonzero(np.r_[True, q[1:] != q[:-1]])
-        group_start = np.repeat(starts, np.diff(np.r_[starts, len(q)]))
-        keep = (np.arange(len(q)) - group_start) < block["k"][q]
-        q, c, sc = q[keep], c[keep], sc[keep]
-        if len(q) == 0:
-            return
-        out = {name: np.asarray(block["ids"][name])[q] for name in query_id_cols}
-        out["score"] = sc
-        for name in cand_id_cols:
-            out[name] = part[name].to_numpy()[c]
-        yield pd.DataFrame(out)
+        slab = max(1, SCORES_AT_ONCE // len(block["vectors"]))
+        best = None
+        for batch in batches:
+            for lo in range(0, len(batch), slab):
+                part = batch.iloc[lo:lo + slab].sort_values(cand_id_cols, kind="mergesort")
+                scores = scored(block, part)
+                if exclude is not None:
+                    # Compare integer codes instead of the raw ids (strings compare slowly in NumPy).
+                    codes, _ = pd.factorize(np.concatenate([block["exclude"], part[exclude].to_numpy()]))
+                    asked = len(block["exclude"])
+                    scores[codes[:asked, None] == codes[None, asked:]] = -np.inf
+                q, c = _slab_topk(scores, kmax)
+                found = part[cand_id_cols].iloc[c].assign(_q=q, score=scores[q, c])
+                best = found if best is None else pd.concat([best, found])
+                best = best.sort_values(["_q", "score", *cand_id_cols], ascending=[True, False] + [True] * len(cand_id_cols))
+                best = best[best.groupby("_q").cumcount().to_numpy() < block["k"][best["_q"].to_numpy()]]
+        if best is not None and len(best):
+            q = best["_q"].to_numpy()
+            out = {name: np.asarray(block["ids"][name])[q] for name in query_id_cols}
+            yield pd.DataFrame(out | {name: best[name].to_numpy() for name in ["score", *cand_id_cols]})
 
     return run
 
@@ -180,17 +178,19 @@ def exact_topk(
     k_col: str = "k",
     exclude: tuple[str, str] | None = None,
     block_rows: int = QUERY_BLOCK_ROWS,
+    probes: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Top-k candidates per query by inner product in double precision.
 
     ``queries`` holds ``query_id_cols``, ``embedding`` and ``k_col``; ``candidates`` holds
     ``cand_id_cols`` and ``embedding``. ``exclude=(query_col, cand_col)`` drops pairs whose
-    two values are equal (the same document, the vector itself). Ties go to the smaller
+    two values are equal (the same document, the vector itself). ``probes=(query_col, cand_col)`` scores
+    only candidates whose list number is in the query's array of them. Ties go to the smaller
     candidate ids. Output: query ids, rank (1-based), candidate ids, score.
     """
     q_ex, c_ex = exclude if exclude else (None, None)
-    qcols = list(dict.fromkeys(query_id_cols + ["embedding", k_col] + ([q_ex] if q_ex else [])))
-    ccols = list(dict.fromkeys(cand_id_cols + ["embedding"] + ([c_ex] if c_ex else [])))
+    qcols = list(dict.fromkeys(query_id_cols + ["embedding", k_col] + ([q_ex] if q_ex else []) + ([probes[0]] if probes else [])))
+    ccols = list(dict.fromkeys(cand_id_cols + ["embedding"] + ([c_ex] if c_ex else []) + ([probes[1]] if probes else [])))
     queries = queries.select(*qcols)
     cand = candidates.select(*ccols)
     n_queries = queries.count()
@@ -223,8 +223,11 @@ def exact_topk(
         }
         if q_ex:
             block["exclude"] = pdf[q_ex].to_numpy()
+        if probes:
+            asked = pdf[probes[0]].reset_index(drop=True).explode().dropna()
+            block["asking"] = {int(number): rows.index.to_numpy() for number, rows in asked.groupby(asked.astype(int))}
         bc = spark.sparkContext.broadcast(block)
-        parts.append(cand.mapInPandas(_partial_topk_fn(bc, cand_id_cols, query_id_cols, c_ex), out_schema))
+        parts.append(cand.mapInPandas(_partial_topk_fn(bc, cand_id_cols, query_id_cols, c_ex, probes[1] if probes else None), out_schema))
     if not parts:
         return empty
     hits = parts[0]
