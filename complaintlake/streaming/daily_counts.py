@@ -1,7 +1,8 @@
 """Running per-day counts of accepted complaints as record files stream in.
 
 Record files land in a folder (one Parquet file set per landed CSV file, in landing order).
-The stream reads one file per trigger, maps headers and validates records under the given
+The stream reads files in that order, as many of those waiting as make up ``BYTES_AT_ONCE``, so that a
+backlog of small files costs few micro-batches. It maps headers and validates records under the given
 contract by a stream-static join with the per-file plan, and keeps a running aggregate per
 UTC day with no watermark, so a record counts in its own day however late its file lands.
 The day table is small (one row per calendar day); each batch writes it whole into its own folder.
@@ -18,6 +19,9 @@ from pyspark.sql.utils import AnalysisException
 from complaintlake.operators.contracts import FieldContract, coerce, file_plan
 from complaintlake.sources.tables import RECORD_SCHEMA
 
+# Of the files that wait, one micro-batch takes about this much, but at least one file.
+BYTES_AT_ONCE = 256 * 1024 * 1024
+
 
 def day_counts(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy(F.date_trunc("day", "created_at").alias("day")).agg(
@@ -28,7 +32,7 @@ def day_counts(accepted: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, landing: str, checkpoint: str, out: str, files: DataFrame, contract: list[FieldContract]):
     plan = F.broadcast(file_plan(files, contract))
-    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    records = spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", BYTES_AT_ONCE).parquet(landing)
     accepted = coerce(records.join(plan, "file_name"), contract).where("accepted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
