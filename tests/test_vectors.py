@@ -1,8 +1,9 @@
 """Exact top-k search against a brute-force NumPy answer, ties included."""
 
 import numpy as np
+import pyarrow as pa
 
-from complaintlake.operators.vectors import exact_topk, knn_graph
+from complaintlake.operators.vectors import _block_topk_fn, exact_topk, knn_graph
 
 
 def brute(qv, cv, cids, k, exclude=None):
@@ -67,3 +68,15 @@ def test_clusters_without_vectors(spark):
 
     index = spark.createDataFrame([("a", 0, [0.0, 0.0])], "doc_id string, chunk_id int, embedding array<float>")
     assert topic_clusters(index).isEmpty()
+
+
+def test_a_block_keeps_only_its_best_neighbours_of_all_blocks_it_meets():
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("embedding", pa.list_(pa.float64()))]))
+    block = lambda *ids: [{"id": i, "embedding": [float(i % 10), 1.0]} for i in ids]
+    asking, others = block(1, 2), [block(1, 2), block(13, 15, 19), block(5, 9), block(3, 25)]
+    pairs = pa.record_batch([pa.array([7] * 4), pa.array([asking] * 4, kind), pa.array(others, kind)], ["_block", "_queries", "_candidates"])
+    (best,) = _block_topk_fn(["id"], "id", 3)(iter([pairs]))
+    # Ties go to the smaller id, in whichever block it comes.
+    assert list(zip(*(best[c].to_pylist() for c in ("id", "neighbour_id", "score")))) == [
+        (1, 9, 10.0), (1, 19, 10.0), (1, 5, 6.0), (2, 9, 19.0), (2, 19, 19.0), (2, 5, 11.0)
+    ]
