@@ -12,6 +12,7 @@ from complaintlake.operators import audit, ingest, silver, snapshots
 from complaintlake.operators.contracts import FieldContract, FieldRule
 from complaintlake.operators.index_store import IncrementalIndex
 from complaintlake.operators.vectors import _partial_topk_fn, exact_topk
+from complaintlake.streaming import silver_upsert
 
 LOADS = "load_id string, status string, started_at timestamp"
 
@@ -39,6 +40,21 @@ def test_rows_that_a_merge_inserted(spark, tmp_path):
     assert {r["text"] for r in store.inserted(silver.TEXTUAL, 2).collect()} == {"k4"}
 
 
+def test_a_streamed_merge_reads_no_load_table(spark, tmp_path, monkeypatch):
+    a, b = cases(spark)
+    snapshots.write_bronze(a.unionByName(b), str(tmp_path), ["A", "B"])
+    monkeypatch.setattr(snapshots.SilverStore, "pending_loads", None)
+    loads = spark.createDataFrame([("A", "success", T1, T1), ("B", "success", T2, T2)], LOADS + ", finished_at timestamp")
+    assert silver_upsert.run_until_caught_up(spark, str(tmp_path), loads).version() == 2
+    silver_upsert.write_ready_marker(spark, str(tmp_path / "again"), {"load_id": "A", "started_at": T1, "finished_at": T1})
+    (tmp_path / "again/ready/A").rename(tmp_path / "ready/A-again")
+    silver_upsert.start(spark, str(tmp_path), loads).awaitTermination()  # a load that comes twice is merged once
+    store = snapshots.SilverStore(spark, str(tmp_path))
+    replay = silver.replay(a.unionByName(b), silver.TEXTUAL)
+    assert store.version() == 2
+    assert sorted(map(tuple, store.table(silver.TEXTUAL).collect())) == sorted(map(tuple, replay.collect()))
+
+
 def test_a_refresh_stores_only_new_and_changed_narratives(spark, tmp_path):
     schema = "feedback_key string, feedback_id string, created_at timestamp, company string, product string, issue string, text string"
     day = lambda n: dt.datetime(2024, 1, n)
