@@ -324,7 +324,7 @@ def silver_partitioned_merge(spark: SparkSession, root: str) -> DataFrame:
     latest = loads.latest_successful_load(t.loads).select("load_id")
     before = Pipeline(spark, root, loads=t.loads.join(latest, "load_id", "left_anti"))
     tables = monthly.MonthlyTables(spark, _store_root(spark, "silver-months"), monthly.SILVER)
-    monthly.store_tables(tables, {"textual": before.silver_textual, "nontextual": before.silver_nontextual})
+    tables.replace_silver(before.silver_both)
     chosen = t.loads.join(latest, "load_id", "left_semi")
     rewritten = monthly.merge_load(tables, Pipeline(spark, root, loads=chosen).silver_detail, chosen)
     sides = [
