@@ -28,8 +28,7 @@ BY_LOAD = {BRONZE: "load_id", REJECTS: "load_id"}
 def store_loads(tables: MonthlyTables, detail: DataFrame, rejects: DataFrame) -> None:
     """Write the bronze and quarantined rows of all loads, then both silver tables from them."""
     tables.replace({BRONZE: (keyed_detail(detail), None), REJECTS: (rejects, None)})
-    silver = fold_both(_merge_ready(tables.read(BRONZE)))
-    tables.replace({side.name: (silver.where(F.col("side") == side.name), None) for side in (TEXTUAL, NONTEXTUAL)})
+    tables.replace_silver(fold_both(_merge_ready(tables.read(BRONZE))))
 
 
 def _merge_ready(bronze: DataFrame) -> DataFrame:
