@@ -1,8 +1,10 @@
 """The pretrained encoder, and passages found with it in a stored index."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from complaintlake.operators import passages
 from complaintlake.operators.embedding import embed_column
 from complaintlake.operators.passages import PassageIndex
 from complaintlake.operators.piece_encoder import PieceEncoder, piece_encoder
@@ -107,3 +109,15 @@ def test_index_build_embeds_each_chunk_once(spark, monkeypatch):
     chunks = spark.createDataFrame(rows, f"doc_id string, chunk_id int, {meta}, created_at timestamp, chunk_chars int, chunk_text string")
     assert len(build_index(chunks.repartition(4)).collect()) == 500
     assert seen.value == 500
+
+
+def test_a_task_passes_on_only_the_best_of_all_its_blocks():
+    def block(first):
+        rows = [{"doc_id": f"d{i:02d}", "chunk_id": 0, "embedding": [float(i)]} for i in range(first, first + 5)]
+        return pa.array([rows], pa.list_(pa.struct({"doc_id": pa.string(), "chunk_id": pa.int32(), "embedding": pa.list_(pa.float32())})))
+
+    asked = pa.struct({"request_id": pa.int64(), "k": pa.int32(), "embedding": pa.list_(pa.float32())})
+    questions = pa.array([[{"request_id": 1, "k": 2, "embedding": [1.0]}, {"request_id": 2, "k": 3, "embedding": [-1.0]}]], pa.list_(asked))
+    batches = [pa.record_batch([block(first), questions], ["chunks", "questions"]) for first in (0, 3, 10)]  # d03 and d04 come twice
+    found = [r for b in passages._best_documents(iter(batches)) for r in b.to_pylist()]
+    assert [(r["request_id"], r["doc_id"]) for r in found] == [(1, "d14"), (1, "d13"), (2, "d00"), (2, "d01"), (2, "d02")]
